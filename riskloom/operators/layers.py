@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.schema import (
-    ACCOUNT_COLUMNS,
     BILL_AMT,
     DOUBLE_COLUMNS,
     GOLD_FEATURES,
@@ -120,14 +119,10 @@ def feature_array(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Data
     return wide.select(*keep, F.array(*[F.col(c) for c in MODEL_FEATURES]).alias("features"))
 
 
-__all__ = [
-    "ACCOUNT_COLUMNS",
-    "clean_nan",
-    "filter_valid",
-    "silver",
-    "gold",
-    "gold_view",
-    "accounts_to_gold",
-    "feature_frame",
-    "feature_array",
-]
+
+def gold_features(gold_df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The 38 model features of gold rows as columns, NULL or NaN as 0."""
+    return gold_df.select(
+        *keep,
+        *[F.coalesce(fx.nan_to_null(F.col(c).cast("double")), F.lit(0.0)).alias(c) for c in MODEL_FEATURES],
+    )

@@ -275,5 +275,3 @@ def factor_utilization(gold_sql: DataFrame) -> DataFrame:
     )
     return _factor(gold_sql, "Credit Utilization", bands).orderBy("value")
 
-
-__all__ = ["ACCOUNT_COLUMNS"]

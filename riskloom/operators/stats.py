@@ -102,3 +102,36 @@ def roc_auc(
         F.col("_credit") / (F.col("positives").cast("double") * F.col("negatives")),
     )
     return agg.select(*by, "rows", "positives", "negatives", auc.alias("auc"))
+
+
+def sequence_number(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    by: Sequence[str] = (),
+    name: str = "row_number",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows 1..n within each ``by`` group in ``order``, without a one-task window.
+
+    Rows are range-partitioned on ``by`` plus ``order`` (a distributed sort
+    that splits even a single large group over many tasks); each task numbers
+    its slice, and slice offsets come from per-slice counts, a table of at most
+    partitions x groups rows.  Equal sort keys stay in one slice, so the
+    numbering is a valid order; rows equal in every sort key are
+    interchangeable.
+    """
+    by = list(by)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    counts = ranged.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_slice", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_slice", *by).orderBy(*order_cols)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    out = numbered.join(offsets, on=["_slice", *by], how="inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_slice", "_offset", "_local"
+    )
