@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.schema import (
+    ACCOUNT_COLUMNS,
     BILL_AMT,
     DOUBLE_COLUMNS,
     GOLD_FEATURES,
@@ -59,6 +60,8 @@ def silver(bronze: DataFrame, lineage: str = fx.PANDAS) -> DataFrame:
         fx.row_total(PAY_AMT, lineage).alias("total_pay_amt"),
         F.col(LABEL),
     ]
+    # Columns beyond the account layout (such as a split tag) ride along unchanged.
+    cols += [F.col(c) for c in bronze.columns if c not in ACCOUNT_COLUMNS]
     if lineage == fx.SQL:
         cols.append(F.current_timestamp().alias("_silver_timestamp"))
     elif lineage != fx.PANDAS:
