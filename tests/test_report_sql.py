@@ -1,0 +1,26 @@
+"""Portfolio reports and score metrics against their SQL statements, at sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import duck_rows, mismatches
+from riskloom.plans import modeling, monitoring, portfolio
+from riskloom.plans.report_sql import STATEMENTS
+
+JOBS = {
+    **{n: getattr(portfolio, n) for n in STATEMENTS if hasattr(portfolio, n)},
+    **{n: getattr(monitoring, n) for n in STATEMENTS if hasattr(monitoring, n)},
+    "class_weights": modeling.class_weights,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_dir, name, which):
+    folder = f"{data_dir}/{which}"
+    df = JOBS[name](spark, folder)
+    cols, expected = duck_rows(folder, STATEMENTS[name])
+    assert list(df.columns) == cols
+    got = [tuple(r) for r in df.collect()]
+    assert mismatches(got, expected, ordered=False) == []
