@@ -40,10 +40,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
 def stage(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a training table with a reliable checkpoint."""
+    """Cut the lineage of a training table with a reliable checkpoint.
+
+    Iterative fits run several jobs per tree, so a small table is narrowed to
+    about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows (a narrow
+    coalesce); a large table keeps its partitions.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    staged = df.checkpoint(eager=True)
+    rows = staged.count()
+    current = staged.rdd.getNumPartitions()
+    target = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    return staged.coalesce(target) if target < current else staged
 
 
 def assembler(features: Sequence[str] = MODEL_FEATURES, output: str = "features") -> VectorAssembler:

@@ -202,7 +202,9 @@ def boosting_grid_search(spark: SparkSession, folder: str, folds: int = 3) -> Da
         .build()
     )
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4, seed=SEED)
+    cv = CrossValidator(
+        estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=4, seed=SEED
+    )
     fitted = cv.fit(train)
     rows = [
         (int(p[est.maxDepth]), float(p[est.stepSize]), int(p[est.maxIter]), float(m))
