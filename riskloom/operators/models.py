@@ -40,7 +40,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+ROWS_PER_TRAINING_PARTITION = 50_000
+MIN_TRAINING_PARTITIONS = 2
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -48,16 +49,30 @@ def stage(df: DataFrame) -> DataFrame:
 
     Iterative fits run several jobs per tree, so a small table is narrowed to
     about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows (a narrow
-    coalesce); a large table keeps its partitions.
+    coalesce, at least ``MIN_TRAINING_PARTITIONS``); a large table keeps its
+    partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
     staged = df.checkpoint(eager=True)
     rows = staged.count()
     current = staged.rdd.getNumPartitions()
-    target = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    target = max(MIN_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
     return staged.coalesce(target) if target < current else staged
 
 
+def fit_all(jobs: Sequence, workers: int = 8) -> list:
+    """Run independent fits concurrently from driver threads.
+
+    Each fit is a chain of small Spark jobs, so fits of folds, grid points or
+    model kinds overlap on the cluster instead of waiting for one another (the
+    same approach as MLlib's ``CrossValidator(parallelism=...)``).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def assembler(features: Sequence[str] = MODEL_FEATURES, output: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="keep")
 

@@ -96,13 +96,17 @@ def baseline_model_training(spark: SparkSession, folder: str) -> DataFrame:
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     n_train = train.count()
 
-    lr = models.fit_on_scaled(models.logistic(n_train), scaled.filter("split = 'train'"))
+    lr, rf, gb = models.fit_all(
+        [
+            lambda: models.fit_on_scaled(models.logistic(n_train), scaled.filter("split = 'train'")),
+            lambda: models.fit_pipeline(models.forest(), train),
+            lambda: models.fit_pipeline(models.boosting(**models.BOOSTING), train),
+        ]
+    )
     lr_test = scaled.filter("split = 'test'").withColumn("features", array_to_vector("scaled"))
     lr_pred = models.predictions(lr, lr_test)
-    rf = models.fit_pipeline(models.forest(), train)
     models.save_model(rf, model_dir(spark, folder, "random_forest"))
     rf_pred = models.predictions(rf, test)
-    gb = models.fit_pipeline(models.boosting(**models.BOOSTING), train)
     gb_pred = models.predictions(gb, test)
     write_table(gb_pred, PREDICTIONS_TABLE)
 
@@ -167,11 +171,15 @@ def model_export(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validated_auc(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five stratified folds over all labelled rows; fit the weighted model on four, score the fifth."""
     data = models.stage(sampling.stratified_folds(labelled_features(spark, folder), k, LABEL, SEED))
-    parts = []
-    for fold in range(1, k + 1):
+
+    def fit_fold(fold: int):
         train = data.filter(F.col("fold") != fold)
         train = sampling.with_weight(train, sampling.class_weights(train))
-        model = models.fit_pipeline(models.weighted_boosting(), train)
+        return models.fit_pipeline(models.weighted_boosting(), train)
+
+    fitted = models.fit_all([lambda f=f: fit_fold(f) for f in range(1, k + 1)], workers=k)
+    parts = []
+    for fold, model in zip(range(1, k + 1), fitted):
         preds = models.predictions(model, data.filter(F.col("fold") == fold), keep=("fold",))
         parts.append(roc_auc(preds, "actual", "probability", ["fold"]).select("fold", "rows", "auc"))
     out = parts[0]
@@ -203,7 +211,7 @@ def boosting_grid_search(spark: SparkSession, folder: str, folds: int = 3) -> Da
     )
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(
-        estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=4, seed=SEED
+        estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=8, seed=SEED
     )
     fitted = cv.fit(train)
     rows = [
