@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.stats import roc_auc
+from riskloom.operators.stats import auc_from_counts, counts_summary, score_counts
 
 CUT = 0.5
 
@@ -126,23 +126,27 @@ def classification_report(
 
 
 def performance(df: DataFrame, by: Sequence[str], decimals: int | None = 4) -> DataFrame:
-    """AUC, accuracy, F1, precision, recall, row count and default rate per group."""
+    """AUC, accuracy, F1, precision, recall, row count and default rate per group.
+
+    Everything comes from one aggregate by (group, score); the AUC and the
+    confusion counts are both derived from it.
+    """
     by = list(by)
-    auc = roc_auc(df, "actual", "probability", by)
-    counts = df.groupBy(*by).agg(*_counts("actual", "predicted"), F.avg("actual").alias("default_rate"))
-    mets = _from_counts(counts, by).join(counts.select(*by, "default_rate"), by)
+    counts = score_counts(df, "actual", "probability", by)
+    auc = auc_from_counts(counts, by).select(*by, "auc", "rows", "positives")
+    mets = _from_counts(counts_summary(counts, by), by)
     out = auc.join(mets, by)
 
-    def r(c: str) -> Column:
-        return F.round(F.col(c), decimals) if decimals is not None else F.col(c)
+    def r(c: Column) -> Column:
+        return F.round(c, decimals) if decimals is not None else c
 
     return out.select(
         *by,
-        r("auc").alias("auc"),
-        r("accuracy").alias("accuracy"),
-        r("f1").alias("f1_score"),
-        r("precision").alias("precision"),
-        r("recall").alias("recall"),
+        r(F.col("auc")).alias("auc"),
+        r(F.col("accuracy")).alias("accuracy"),
+        r(F.col("f1")).alias("f1_score"),
+        r(F.col("precision")).alias("precision"),
+        r(F.col("recall")).alias("recall"),
         F.col("rows").alias("test_size"),
-        r("default_rate").alias("default_rate_test"),
+        r(F.col("positives") / F.col("rows")).alias("default_rate_test"),
     )

@@ -64,24 +64,26 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def roc_auc(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 1024
-) -> DataFrame:
-    """Exact ROC AUC per group: the share of (positive, negative) pairs ordered right, ties half.
+def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Positives and negatives per (group, distinct score): the one aggregate all score metrics need.
 
-    Rows with a NULL label or score are skipped.  Returns ``by`` plus ``rows``,
-    ``positives``, ``negatives`` and ``auc`` (NULL for a one-class group).
+    Rows with a NULL label or score are skipped.  Aggregates partially on the
+    map side, so a hot score value collapses before the shuffle.
     """
-    by = list(by)
-    per_score = (
+    return (
         df.filter(F.col(label).isNotNull() & F.col(score).isNotNull())
         .groupBy(*by, F.col(score).alias("_s"))
         .agg(
             F.count_if(F.col(label) == 1).alias("_pos"),
             F.count_if(F.col(label) == 0).alias("_neg"),
         )
-        .withColumn("_b", _bucket(F.col("_s"), buckets))
     )
+
+
+def auc_from_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
+    """Exact AUC per group from :func:`score_counts` output."""
+    by = list(by)
+    per_score = counts.withColumn("_b", _bucket(F.col("_s"), buckets))
     in_bucket = Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_score.withColumn("_neg_below_in_b", F.coalesce(F.sum("_neg").over(in_bucket), F.lit(0)))
     bucket_totals = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
@@ -104,6 +106,30 @@ def roc_auc(
     return agg.select(*by, "rows", "positives", "negatives", auc.alias("auc"))
 
 
+def roc_auc(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 1024
+) -> DataFrame:
+    """Exact ROC AUC per group: the share of (positive, negative) pairs ordered right, ties half.
+
+    Rows with a NULL label or score are skipped.  Returns ``by`` plus ``rows``,
+    ``positives``, ``negatives`` and ``auc`` (NULL for a one-class group).
+    """
+    return auc_from_counts(score_counts(df, label, score, by), by, buckets)
+
+
+def counts_summary(counts: DataFrame, by: Sequence[str] = (), cut: float = 0.5) -> DataFrame:
+    """Confusion counts at ``score > cut`` plus score sums per group, from :func:`score_counts` output."""
+    above = F.col("_s") > cut
+    pos, neg = F.col("_pos"), F.col("_neg")
+    return counts.groupBy(*by).agg(
+        F.sum(F.when(~above, neg).otherwise(0)).cast("bigint").alias("tn"),
+        F.sum(F.when(above, neg).otherwise(0)).cast("bigint").alias("fp"),
+        F.sum(F.when(~above, pos).otherwise(0)).cast("bigint").alias("fn"),
+        F.sum(F.when(above, pos).otherwise(0)).cast("bigint").alias("tp"),
+        F.sum(F.col("_s") * (pos + neg)).alias("_score_sum"),
+    )
+
+
 def sequence_number(
     df: DataFrame,
     order: Sequence[str | Column],
