@@ -3,7 +3,7 @@
 Both avoid holding a whole group in one buffer: values are first counted per
 distinct value (a partial plus final aggregate, so a hot value collapses to
 one row on the map side), and ranks come from running sums over the distinct
-values.
+values, computed on a range-partitioned sort so that no group is one task.
 
 For AUC the running sums are split into order-preserving score buckets: each
 bucket is ranked by its own window task and the bucket offsets come from a
@@ -19,13 +19,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def running_total(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    weight: str,
+    by: Sequence[str] = (),
+    name: str = "running_total",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Running sum of ``weight`` within each ``by`` group in ``order``, without a one-task window.
+
+    Rows are range-partitioned on ``by`` plus ``order`` (a sampled, balanced
+    distributed sort, so even a single large group spreads over many tasks);
+    each slice sums locally and slice offsets come from per-slice totals, a
+    table of at most partitions x groups rows.  Equal sort keys stay in one
+    slice.
+    """
+    by = list(by)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    totals = ranged.groupBy("_slice", *by).agg(F.sum(weight).alias("_slice_total"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *by, F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_slice", *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_local", F.sum(weight).over(local))
+    out = summed.join(offsets, on=["_slice", *by], how="inner")
+    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_slice", "_offset", "_local")
+
+
 def exact_quantiles(
     long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]
 ) -> DataFrame:
     """Quantiles per group by linear interpolation at ``p x (n - 1)`` (NumPy's default).
 
     ``long_df`` holds one value per row; NULLs are skipped.  Returns ``keys``
-    plus one column ``q{i}`` per probability (NULL for an empty group).
+    plus one column ``q{i}`` per probability (NULL for an empty group).  Values
+    are counted per distinct value, ranked by a running count over a
+    range-partitioned sort, and only the order statistics needed are kept.
     """
     keys = list(keys)
     counts = (
@@ -33,13 +66,14 @@ def exact_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
+    ranked = running_total(counts, [value], "_cnt", keys, name="_cum")
+    sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
+    spans = ranked.join(sizes, keys).select(
         *keys,
         F.col(value).alias("_v"),
-        (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_first"),
-        (F.sum("_cnt").over(w) - 1).alias("_last"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
+        (F.col("_cum") - F.col("_cnt")).alias("_first"),
+        (F.col("_cum") - 1).alias("_last"),
+        "_n",
     )
     aggs = []
     for i, p in enumerate(probs):
@@ -50,7 +84,7 @@ def exact_quantiles(
             F.max(F.when((F.col("_first") <= hi) & (hi <= F.col("_last")), F.col("_v"))).alias(f"_hi{i}"),
             F.max(pos - lo).alias(f"_fr{i}"),
         ]
-    picked = ranked.groupBy(*keys).agg(*aggs)
+    picked = spans.groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys]
     for i in range(len(probs)):
         lo_v, hi_v, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")

@@ -273,3 +273,19 @@ def explain_top_factors(spark: SparkSession, folder: str) -> DataFrame:
         .select("row_number", "id", "probability", "actual", F.coalesce("factors", empty).alias("factors"))
         .orderBy("row_number")
     )
+
+
+def model_info(spark: SparkSession, folder: str) -> DataFrame:
+    """One row describing the saved serving model: kind, features, training rows, holdout AUC and uid.
+
+    Missing metadata fields fall back to defaults (unknown kind, 0 rows, AUC 0.0).
+    """
+    model, path, _ = weighted_model(spark, folder)
+    meta = models.load_metadata(spark, path)
+    return meta.select(
+        "model_type",
+        "n_features",
+        "training_samples",
+        "auc_score",
+        F.lit(model.stages[-1].uid).alias("model_uid"),
+    )
