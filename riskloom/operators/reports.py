@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import features as fx
 from riskloom.functions.ladders import band, default_rate_pct, rate_pct
 from riskloom.operators.stats import exact_quantiles
-from riskloom.schema import ACCOUNT_COLUMNS, LABEL, PAY_STATUS
+from riskloom.schema import LABEL, PAY_STATUS
 
 QUARTILES = (0.25, 0.5, 0.75)
 

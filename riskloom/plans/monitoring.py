@@ -7,12 +7,12 @@ features with the features of incoming applications.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import gender, nan_to_null
 from riskloom.operators import applications as apps_ops
-from riskloom.operators import layers, metrics, monitoring
+from riskloom.operators import layers, metrics, monitoring, stats
 from riskloom.plans.portfolio import accounts, gold_of
 from riskloom.schema import MODEL_FEATURES
 from riskloom.sources.tables import read_parquet, run_timestamp, write_table
@@ -39,9 +39,7 @@ def evaluated_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    from riskloom.operators.stats import roc_auc as auc
-
-    return auc(evaluated_scores(spark, folder), "actual", "probability", ["model_version"]).orderBy("model_version")
+    return stats.roc_auc(evaluated_scores(spark, folder), "actual", "probability", ["model_version"]).orderBy("model_version")
 
 
 def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +135,7 @@ def approx_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_drift_features(spark: SparkSession, folder: str) -> DataFrame:
-    top = drift_rows(spark, folder).orderBy(F.desc("psi"), F.asc("feature")).limit(10)
-    rank = F.row_number().over(Window.orderBy(F.desc("psi"), F.asc("feature")))
-    return top.select(rank.cast("int").alias("rank"), "feature", "psi", "status").orderBy("rank")
+    return monitoring.top_drift(drift_rows(spark, folder), 10)
 
 
 def drift_status_summary(spark: SparkSession, folder: str) -> DataFrame:

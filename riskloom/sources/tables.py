@@ -29,10 +29,16 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; tests may set their own."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    Where the session leaves it unset, a ``checkpoints`` folder under the
+    storage root is set and used, so checkpoints land on the same shared
+    storage as the layers.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        root = f"{storage_root(spark)}/checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

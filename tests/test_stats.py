@@ -110,3 +110,31 @@ def test_folds_balance_positives(spark):
     pos = [r[1] for r in folds.filter("default_payment = 1").groupBy("fold").count().collect()]
     assert len(pos) == 5 and max(pos) - min(pos) <= 1
     assert folds.count() == len(rows)
+
+
+def test_approx_profile_ranks_within_tolerance(spark, sf01):
+    from riskloom.operators import reports
+
+    accounts = spark.read.parquet(f"{sf01}/credit_accounts.parquet")
+    approx = {r["column_name"]: r for r in reports.approx_column_profile(accounts).collect()}
+    pdf = accounts.toPandas()
+    for col, row in approx.items():
+        vals = np.sort(pdf[col].dropna().to_numpy(dtype=float))
+        vals = vals[~np.isnan(vals)]
+        n = len(vals)
+        assert row["count"] == n
+        assert row["min"] <= row["q25"] <= row["q50"] <= row["q75"] <= row["max"]
+        for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+            assert q in set(vals)
+            lo, hi = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right")
+            target = p * n
+            assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_approx_drift_close_to_exact(spark, sf01):
+    from riskloom.plans import monitoring as jobs
+
+    exact = {r["feature"]: r["psi"] for r in jobs.drift_rows(spark, sf01).collect()}
+    approx = {r["feature"]: r["psi"] for r in jobs.approx_feature_drift(spark, sf01).collect()}
+    assert set(exact) == set(approx) and len(exact) == 38
+    assert max(abs(exact[f] - approx[f]) for f in exact) < 0.05
