@@ -32,8 +32,8 @@ def stratified_split(
     """
     cols = list(df.columns)
     hashed = _hashed(df, seed)
-    numbered = sequence_number(hashed, ["_h", *cols], name="row_number")
-    ranked = sequence_number(numbered, ["_h", "row_number"], by=[label], name="_rank")
+    numbered = sequence_number(hashed, ["_h", *cols], name="row_number", uniform_hash=True)
+    ranked = sequence_number(numbered, ["_h", "row_number"], by=[label], name="_rank", uniform_hash=True)
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     total = F.sum("_c").over(Window.partitionBy())
     first = F.row_number().over(Window.orderBy(label)) == 1
@@ -51,7 +51,7 @@ def stratified_split(
 def stratified_folds(df: DataFrame, k: int = 5, label: str = LABEL, seed: int = 42) -> DataFrame:
     """Add ``fold`` (1..k): rows ranked by seeded hash within their class, dealt round-robin."""
     hashed = _hashed(df, seed)
-    ranked = sequence_number(hashed, ["_h", *df.columns], by=[label], name="_rank")
+    ranked = sequence_number(hashed, ["_h", *df.columns], by=[label], name="_rank", uniform_hash=True)
     return ranked.withColumn("fold", (((F.col("_rank") - 1) % k) + 1).cast("int")).drop("_h", "_rank")
 
 

@@ -17,35 +17,61 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _with_slice(df: DataFrame, first: str, by: Sequence[str], n: int, uniform_hash: bool) -> DataFrame:
+    """Add ``_slice`` (0..n-1), a non-decreasing function of ``first`` within each ``by`` group.
+
+    The slice is a pure function of the row, so every branch of a plan that
+    re-reads the input agrees on it.  A uniform 64-bit hash is sliced by
+    arithmetic; any other column by boundaries computed once (approximate
+    percentiles, a table of groups x n values) and joined back.
+    """
+    if uniform_hash:
+        share = F.col(first).cast("double") / 18446744073709551616.0 + 0.5
+        return df.withColumn("_slice", F.least(F.floor(share * n), F.lit(n - 1)).cast("int"))
+    probs = [i / n for i in range(1, n)]
+    if not probs:
+        return df.withColumn("_slice", F.lit(0))
+    spark = df.sparkSession
+    bound_rows = df.groupBy(*by).agg(F.percentile_approx(first, probs, 10000).alias("_bounds")).collect()
+    field = df.schema[first]
+    schema = T.StructType(
+        [df.schema[b] for b in by] + [T.StructField("_bounds", T.ArrayType(field.dataType))]
+    )
+    bounds = spark.createDataFrame([tuple(r) for r in bound_rows], schema)
+    # One row per group: the bounds table's size is groups x n.
+    tagged = df.join(F.broadcast(bounds), list(by), "left") if by else df.crossJoin(F.broadcast(bounds))
+    slice_no = F.size(F.filter(F.coalesce("_bounds", F.array().cast(T.ArrayType(field.dataType))), lambda b: b < F.col(first)))
+    return tagged.withColumn("_slice", slice_no.cast("int")).drop("_bounds")
 
 
 def running_total(
     df: DataFrame,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     weight: str,
     by: Sequence[str] = (),
     name: str = "running_total",
     partitions: int | None = None,
+    uniform_hash: bool = False,
 ) -> DataFrame:
     """Running sum of ``weight`` within each ``by`` group in ``order``, without a one-task window.
 
-    Rows are range-partitioned on ``by`` plus ``order`` (a sampled, balanced
-    distributed sort, so even a single large group spreads over many tasks);
-    each slice sums locally and slice offsets come from per-slice totals, a
-    table of at most partitions x groups rows.  Equal sort keys stay in one
-    slice.
+    Rows are cut into ``partitions`` ordered slices by their first order
+    column (so even a single large group spreads over many tasks); each slice
+    sums locally and slice offsets come from per-slice totals, a table of at
+    most partitions x groups rows.  Rows equal in the first order column stay
+    in one slice.
     """
     by = list(by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    totals = ranged.groupBy("_slice", *by).agg(F.sum(weight).alias("_slice_total"))
+    sliced = _with_slice(df, order[0], by, n, uniform_hash)
+    totals = sliced.groupBy("_slice", *by).agg(F.sum(weight).alias("_slice_total"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_slice", *by, F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_slice", *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn("_local", F.sum(weight).over(local))
+    local = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn("_local", F.sum(weight).over(local))
     out = summed.join(offsets, on=["_slice", *by], how="inner")
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_slice", "_offset", "_local")
 
@@ -166,31 +192,28 @@ def counts_summary(counts: DataFrame, by: Sequence[str] = (), cut: float = 0.5)
 
 def sequence_number(
     df: DataFrame,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     by: Sequence[str] = (),
     name: str = "row_number",
     partitions: int | None = None,
+    uniform_hash: bool = False,
 ) -> DataFrame:
     """Number rows 1..n within each ``by`` group in ``order``, without a one-task window.
 
-    Rows are range-partitioned on ``by`` plus ``order`` (a distributed sort
-    that splits even a single large group over many tasks); each task numbers
-    its slice, and slice offsets come from per-slice counts, a table of at most
-    partitions x groups rows.  Equal sort keys stay in one slice, so the
-    numbering is a valid order; rows equal in every sort key are
-    interchangeable.
+    As :func:`running_total` with weight 1: ordered slices by the first order
+    column, local row numbers per slice, and offsets from per-slice counts.
+    ``order`` should make rows distinct, or rows equal in every order column
+    must be interchangeable.  ``uniform_hash`` says the first order column is a
+    64-bit hash, sliced by arithmetic instead of sampled boundaries.
     """
     by = list(by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    counts = ranged.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_cnt"))
+    sliced = _with_slice(df, order[0], by, n, uniform_hash)
+    counts = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_slice", *by).orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    local = Window.partitionBy("_slice", *by).orderBy(*order)
+    numbered = sliced.withColumn("_local", F.row_number().over(local))
     out = numbered.join(offsets, on=["_slice", *by], how="inner")
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_slice", "_offset", "_local"

@@ -73,3 +73,14 @@ def test_split_laws_on_accounts(spark, data_dir):
     for cls in (0, 1):
         c = split.filter(F.col("default_payment") == cls).count()
         assert abs(test.filter(F.col("default_payment") == cls).count() - 0.2 * c) <= 1
+
+
+def test_training_rows_use_the_same_split(spark, data_dir):
+    # The split is re-derived inside the feature plan; both must number and assign rows identically.
+    from riskloom.plans import modeling
+
+    folder = f"{data_dir}/sf0.01"
+    accounts = {(r[0], r[1]) for r in modeling.account_split(spark, folder).select("row_number", "split").collect()}
+    features = {(r[0], r[1]) for r in modeling.split_features(spark, folder).select("row_number", "split").collect()}
+    assert accounts == features
+    assert len({rn for rn, _ in features}) == len(features)
