@@ -23,11 +23,13 @@ the rows themselves stay on executors in Arrow batches (``mapInPandas``).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from math import factorial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -172,7 +174,7 @@ class TreeExplainer:
         return phi, self.scale * margin
 
 
-_EXPLAINERS: dict[str, TreeExplainer] = {}
+_EXPLAINERS: dict[str, TreeExplainer] = {}  # per-task cache of built explainers
 
 
 def shap_values(
@@ -187,6 +189,9 @@ def shap_values(
     ``rows`` needs ``row_number``, ``id`` and a ``features`` array in model
     order.  Each task builds the explainer once from the shipped tree tables.
     """
+    # Ship this module's code with the task (it needs only NumPy and pandas on
+    # the workers), so explanation runs where the package is not installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     tables = tree_tables(spark, model_path, model)
     shipped = spark.sparkContext.broadcast(tables)
     names = list(features)
