@@ -20,6 +20,11 @@ from riskloom.schema import LABEL, PAY_STATUS
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, ordered by ``order_by`` when given (a top-k, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def table_shape(layers: dict[str, DataFrame]) -> DataFrame:
     """Row count, column count and column names per named layer."""
     parts = []

@@ -111,3 +111,14 @@ def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 def run_timestamp() -> F.Column:
     """The run's time as one literal, so every row and every layer of a run shares it."""
     return F.lit(_dt.datetime.now().replace(microsecond=0)).cast("timestamp")
+
+
+def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export of the account sheet whose first row is a banner of positional names.
+
+    The banner row (``X1`` in the second column) is dropped; the named header
+    row that follows, and any repeated ones, are left for the bronze step,
+    which removes rows whose id cell is ``ID``.
+    """
+    raw = read_raw(spark, csv_path=path)
+    return raw.filter(~F.regexp_replace(F.col("X1"), r"^\s+|\s+$", "").eqNullSafe(F.lit("X1")))

@@ -63,3 +63,20 @@ def test_dirty_cells_parse(spark):
     assert ingest.bronze_clean_sql(raw).count() == 2
     named = raw.toDF(*RAW_NAMED)
     assert ingest.bronze_ingest(named).count() == 3
+
+
+def test_sheet_export_and_preview(spark, scratch):
+    from riskloom.operators import reports
+    from riskloom.sources.tables import read_sheet_export
+
+    # A made-up two-row sheet export: banner, named header, one account, a repeated header.
+    banner = ",".join([""] + [f"X{i}" for i in range(1, 24)] + ["Y"])
+    header = ",".join(RAW_NAMED)
+    account = ",".join(["7", "50000", "1", "2", "1", "30"] + ["0"] * 6 + ["100"] * 6 + ["10"] * 6 + ["0"])
+    path = f"{scratch}/sheet.csv"
+    with open(path, "w") as fh:
+        fh.write("\n".join([banner, header, account, header]) + "\n")
+    bronze = ingest.bronze_ingest(read_sheet_export(spark, path))
+    rows = bronze.collect()
+    assert len(rows) == 1 and rows[0]["id"] == 7 and rows[0]["credit_limit"] == 50000.0
+    assert [r["id"] for r in reports.preview(spark.range(10), 3, ["id"]).collect()] == [0, 1, 2]
