@@ -20,31 +20,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _with_slice(df: DataFrame, first: str, by: Sequence[str], n: int, uniform_hash: bool) -> DataFrame:
-    """Add ``_slice`` (0..n-1), a non-decreasing function of ``first`` within each ``by`` group.
+# Sub-buckets per power of two when slicing a numeric or time column.
+MANTISSA_BUCKETS = 256
 
-    The slice is a pure function of the row, so every branch of a plan that
-    re-reads the input agrees on it.  A uniform 64-bit hash is sliced by
-    arithmetic; any other column by boundaries computed once (approximate
-    percentiles, a table of groups x n values) and joined back.
+
+def order_bucket(value: Column) -> Column:
+    """An order-preserving integer bucket of a number (or a timestamp, as epoch seconds).
+
+    Sign, binary exponent and the top mantissa bits: ``a < b`` implies
+    ``bucket(a) <= bucket(b)``.  NULL sorts first and NaN last, as Spark orders
+    them.  A pure function of the value, so every plan branch agrees.
+    """
+    v = value.cast("double")
+    a = F.abs(v)
+    e = F.floor(F.log2(a))
+    sub = F.least(F.floor((a / F.pow(F.lit(2.0), e) - 1) * MANTISSA_BUCKETS), F.lit(MANTISSA_BUCKETS - 1))
+    mag = (e + 1100) * MANTISSA_BUCKETS + sub + 1
+    return (
+        F.when(v.isNull(), F.lit(-(2**40)))
+        .when(F.isnan(v), F.lit(2**40))
+        .when(v > 0, mag)
+        .when(v < 0, -mag)
+        .otherwise(F.lit(0))
+        .cast("bigint")
+    )
+
+
+def _with_slice(df: DataFrame, first: str, n: int, uniform_hash: bool) -> DataFrame:
+    """Add ``_slice``, a non-decreasing function of ``first``: rows in a lower slice sort first.
+
+    A uniform 64-bit hash is cut into ``n`` equal ranges by arithmetic; any
+    other column into :func:`order_bucket` buckets.  Either way the slice is a
+    pure function of the row, so every branch of a plan that re-reads the
+    input agrees on it.
     """
     if uniform_hash:
         share = F.col(first).cast("double") / 18446744073709551616.0 + 0.5
-        return df.withColumn("_slice", F.least(F.floor(share * n), F.lit(n - 1)).cast("int"))
-    probs = [i / n for i in range(1, n)]
-    if not probs:
-        return df.withColumn("_slice", F.lit(0))
-    spark = df.sparkSession
-    bound_rows = df.groupBy(*by).agg(F.percentile_approx(first, probs, 10000).alias("_bounds")).collect()
-    field = df.schema[first]
-    schema = T.StructType(
-        [df.schema[b] for b in by] + [T.StructField("_bounds", T.ArrayType(field.dataType))]
-    )
-    bounds = spark.createDataFrame([tuple(r) for r in bound_rows], schema)
-    # One row per group: the bounds table's size is groups x n.
-    tagged = df.join(F.broadcast(bounds), list(by), "left") if by else df.crossJoin(F.broadcast(bounds))
-    slice_no = F.size(F.filter(F.coalesce("_bounds", F.array().cast(T.ArrayType(field.dataType))), lambda b: b < F.col(first)))
-    return tagged.withColumn("_slice", slice_no.cast("int")).drop("_bounds")
+        return df.withColumn("_slice", F.least(F.floor(share * n), F.lit(n - 1)).cast("bigint"))
+    col = F.col(first)
+    if isinstance(df.schema[first].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        col = F.unix_micros(col.cast("timestamp")) / 1e6
+    return df.withColumn("_slice", order_bucket(col))
 
 
 def running_total(
@@ -58,15 +74,14 @@ def running_total(
 ) -> DataFrame:
     """Running sum of ``weight`` within each ``by`` group in ``order``, without a one-task window.
 
-    Rows are cut into ``partitions`` ordered slices by their first order
-    column (so even a single large group spreads over many tasks); each slice
-    sums locally and slice offsets come from per-slice totals, a table of at
-    most partitions x groups rows.  Rows equal in the first order column stay
-    in one slice.
+    Rows are cut into ordered slices by their first order column (so even a
+    single large group spreads over many tasks); each slice sums locally and
+    slice offsets come from per-slice totals, a small table of groups x slices.
+    Rows equal in the first order column stay in one slice.
     """
     by = list(by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = _with_slice(df, order[0], by, n, uniform_hash)
+    sliced = _with_slice(df, order[0], n, uniform_hash)
     totals = sliced.groupBy("_slice", *by).agg(F.sum(weight).alias("_slice_total"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_slice", *by, F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"))
@@ -204,11 +219,11 @@ def sequence_number(
     column, local row numbers per slice, and offsets from per-slice counts.
     ``order`` should make rows distinct, or rows equal in every order column
     must be interchangeable.  ``uniform_hash`` says the first order column is a
-    64-bit hash, sliced by arithmetic instead of sampled boundaries.
+    64-bit hash, cut into ``partitions`` equal ranges.
     """
     by = list(by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = _with_slice(df, order[0], by, n, uniform_hash)
+    sliced = _with_slice(df, order[0], n, uniform_hash)
     counts = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *by, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))

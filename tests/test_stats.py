@@ -138,3 +138,18 @@ def test_approx_drift_close_to_exact(spark, sf01):
     approx = {r["feature"]: r["psi"] for r in jobs.approx_feature_drift(spark, sf01).collect()}
     assert set(exact) == set(approx) and len(exact) == 38
     assert max(abs(exact[f] - approx[f]) for f in exact) < 0.05
+
+
+def test_order_bucket_is_monotone(spark):
+    from riskloom.operators.stats import order_bucket
+
+    rng = np.random.default_rng(5)
+    vals = [-1e300, -3.5e9, -2.0, -1.0, -0.75, -1e-300, 0.0, 5e-324, 1e-9, 0.3, 0.30000001, 1.0, 1.5, 2.0,
+            1.7e9, 1.77e9, 2**53, 1e308] + list(rng.normal(0, 1e6, 200))
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "v double")
+    rows = df.select("v", order_bucket(F.col("v")).alias("b")).collect()
+    ordered = sorted(rows, key=lambda r: (r["v"] is not None, r["v"] if r["v"] is not None else 0.0))
+    nan_row = [r for r in rows if r["v"] is not None and np.isnan(r["v"])]
+    finite = [r for r in ordered if r["v"] is None or not np.isnan(r["v"])]
+    buckets = [r["b"] for r in finite] + [nan_row[0]["b"]]
+    assert buckets == sorted(buckets)
