@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.stats import roc_auc
 from riskloom.schema import LABEL, MODEL_FEATURES
-from riskloom.sources.tables import checkpoint_root
+from riskloom.sources.tables import cut_lineage
 
 # Hyperparameters of the three baseline models and the weighted main model.
 FOREST = {"numTrees": 100, "maxDepth": 10}
@@ -36,10 +36,6 @@ LOGISTIC_MAX_ITER = 1000
 SEED = 42
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 ROWS_PER_TRAINING_PARTITION = 50_000
 MIN_TRAINING_PARTITIONS = 2
 
@@ -52,8 +48,7 @@ def stage(df: DataFrame) -> DataFrame:
     coalesce, at least ``MIN_TRAINING_PARTITIONS``); a large table keeps its
     partitions.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
+    staged = cut_lineage(df)
     rows = staged.count()
     current = staged.rdd.getNumPartitions()
     target = max(MIN_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))

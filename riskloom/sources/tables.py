@@ -122,3 +122,13 @@ def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = read_raw(spark, csv_path=path)
     return raw.filter(~F.regexp_replace(F.col("X1"), r"^\s+|\s+$", "").eqNullSafe(F.lit("X1")))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a table derived by several shuffles is read by several
+    branches of a plan: they read the stored copy instead of each re-deriving it.
+    """
+    df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -153,3 +153,25 @@ def test_order_bucket_is_monotone(spark):
     finite = [r for r in ordered if r["v"] is None or not np.isnan(r["v"])]
     buckets = [r["b"] for r in finite] + [nan_row[0]["b"]]
     assert buckets == sorted(buckets)
+
+
+def test_prediction_stability_matches_brute_force(spark, sf01):
+    import pandas as pd
+
+    from riskloom.plans import monitoring as jobs
+
+    raw = pd.read_parquet(f"{sf01}/account_scores.parquet")
+    raw = raw[raw["probability"].notna()]
+    latest = raw.sort_values("scored_at").groupby(["id", "model_version"], as_index=False).last()
+    got = {r["model_version"]: r for r in jobs.prediction_stability(spark, sf01).collect()}
+    for model, grp in latest.groupby("model_version"):
+        grp = grp.sort_values(["scored_at", "id"])
+        n = len(grp)
+        base, cur = grp["probability"].to_numpy()[: n // 2], grp["probability"].to_numpy()[n // 2:]
+        row = got[model]
+        assert (row["baseline_rows"], row["current_rows"]) == (len(base), len(cur))
+        assert row["psi"] == pytest.approx(numpy_psi(base, cur), abs=1e-12)
+        assert row["baseline_mean"] == pytest.approx(round(base.mean(), 4), abs=1e-12)
+        assert row["current_mean"] == pytest.approx(round(cur.mean(), 4), abs=1e-12)
+        want = "STABLE" if row["psi"] < 0.1 else "MONITOR" if row["psi"] < 0.25 else "ALERT"
+        assert row["status"] == want
