@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,20 +170,17 @@ def cross_validated_auc(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     """Five stratified folds over all labelled rows; fit the weighted model on four, score the fifth."""
     data = models.stage(sampling.stratified_folds(labelled_features(spark, folder), k, LABEL, SEED))
 
-    def fit_fold(fold: int):
+    def evaluate(fold: int):
         train = data.filter(F.col("fold") != fold)
         train = sampling.with_weight(train, sampling.class_weights(train))
-        return models.fit_pipeline(models.weighted_boosting(), train)
-
-    fitted = models.fit_all([lambda f=f: fit_fold(f) for f in range(1, k + 1)], workers=k)
-    parts = []
-    for fold, model in zip(range(1, k + 1), fitted):
-        preds = models.predictions(model, data.filter(F.col("fold") == fold), keep=("fold",))
-        parts.append(roc_auc(preds, "actual", "probability", ["fold"]).select("fold", "rows", "auc"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = models.stage(out)
+        model = models.fit_pipeline(models.weighted_boosting(), train)
+        preds = models.predictions(model, data.filter(F.col("fold") == fold), keep=())
+        row = roc_auc(preds, "actual", "probability").first()
+        return (fold, row["rows"], row["auc"])
+
+    # Each fold is fitted and scored in its own thread; only its row count and AUC come back.
+    results = models.fit_all([lambda f=f: evaluate(f) for f in range(1, k + 1)], workers=k)
+    out = spark.createDataFrame(results, "fold int, rows bigint, auc double")
     whole = Window.partitionBy()
     return out.select(
         F.col("fold").cast("int").alias("fold"),
@@ -196,31 +191,34 @@ def cross_validated_auc(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     ).orderBy("fold")
 
 
-def boosting_grid_search(spark: SparkSession, folder: str, folds: int = 3) -> DataFrame:
-    """Three-fold cross-validated AUC of each boosting grid point on the training rows."""
+def boosting_grid_search(spark: SparkSession, folder: str, folds: int = 3, workers: int = 12) -> DataFrame:
+    """Three-fold cross-validated AUC of each boosting grid point on the training rows.
+
+    Folds are stratified by label (seeded hash).  All grid point x fold fits
+    are independent, so they run concurrently; each held-out fold is scored
+    with the exact AUC.
+    """
     split = split_features(spark, folder)
-    train = models.stage(sampling.stratified_folds(split.filter("split = 'train'").drop("split", "row_number"), folds, LABEL, SEED))
-    train = models.assembler().transform(train).withColumn("fold", F.col("fold") - 1)
-    est = models.boosting()
-    grid = (
-        ParamGridBuilder()
-        .addGrid(est.maxDepth, GRID_DEPTHS)
-        .addGrid(est.stepSize, GRID_RATES)
-        .addGrid(est.maxIter, GRID_TREES)
-        .build()
-    )
-    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=8, seed=SEED
+    train = split.filter("split = 'train'").drop("split", "row_number")
+    data = models.stage(sampling.stratified_folds(train, folds, LABEL, SEED))
+    points = [(d, r, t) for d in GRID_DEPTHS for r in GRID_RATES for t in GRID_TREES]
+    jobs = [(p, f) for p in points for f in range(1, folds + 1)]
+
+    def evaluate(job):
+        (depth, rate, trees), fold = job
+        est = models.boosting(maxDepth=depth, stepSize=rate, maxIter=trees)
+        model = models.fit_pipeline(est, data.filter(F.col("fold") != fold))
+        preds = models.predictions(model, data.filter(F.col("fold") == fold), keep=())
+        return (depth, rate, trees, fold, roc_auc(preds, "actual", "probability").first()["auc"])
+
+    # Each fit is scored on its held-out fold in its own thread; only the AUC comes back.
+    results = models.fit_all([lambda j=j: evaluate(j) for j in jobs], workers=workers)
+    scores = spark.createDataFrame(
+        results, "max_depth int, learning_rate double, trees int, fold int, auc double"
     )
-    fitted = cv.fit(train)
-    rows = [
-        (int(p[est.maxDepth]), float(p[est.stepSize]), int(p[est.maxIter]), float(m))
-        for p, m in zip(grid, fitted.avgMetrics)
-    ]
-    df = spark.createDataFrame(rows, "max_depth int, learning_rate double, trees int, mean_auc double")
+    grid = scores.groupBy("max_depth", "learning_rate", "trees").agg(F.avg("auc").alias("mean_auc"))
     order = Window.orderBy(F.desc("mean_auc"), "max_depth", "learning_rate", "trees")
-    return df.withColumn("is_best", F.row_number().over(order) == 1).orderBy("max_depth", "learning_rate", "trees")
+    return grid.withColumn("is_best", F.row_number().over(order) == 1).orderBy("max_depth", "learning_rate", "trees")
 
 
 def forest_feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
