@@ -191,7 +191,15 @@ def cross_validated_auc(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     ).orderBy("fold")
 
 
-def boosting_grid_search(spark: SparkSession, folder: str, folds: int = 3, workers: int = 12) -> DataFrame:
+def boosting_grid_search(
+    spark: SparkSession,
+    folder: str,
+    folds: int = 3,
+    workers: int = 12,
+    depths: list[int] = GRID_DEPTHS,
+    rates: list[float] = GRID_RATES,
+    trees: list[int] = GRID_TREES,
+) -> DataFrame:
     """Three-fold cross-validated AUC of each boosting grid point on the training rows.
 
     Folds are stratified by label (seeded hash).  All grid point x fold fits
@@ -201,15 +209,15 @@ def boosting_grid_search(spark: SparkSession, folder: str, folds: int = 3, worke
     split = split_features(spark, folder)
     train = split.filter("split = 'train'").drop("split", "row_number")
     data = models.stage(sampling.stratified_folds(train, folds, LABEL, SEED))
-    points = [(d, r, t) for d in GRID_DEPTHS for r in GRID_RATES for t in GRID_TREES]
+    points = [(d, r, t) for d in depths for r in rates for t in trees]
     jobs = [(p, f) for p in points for f in range(1, folds + 1)]
 
     def evaluate(job):
-        (depth, rate, trees), fold = job
-        est = models.boosting(maxDepth=depth, stepSize=rate, maxIter=trees)
+        (depth, rate, n_trees), fold = job
+        est = models.boosting(maxDepth=depth, stepSize=rate, maxIter=n_trees)
         model = models.fit_pipeline(est, data.filter(F.col("fold") != fold))
         preds = models.predictions(model, data.filter(F.col("fold") == fold), keep=())
-        return (depth, rate, trees, fold, roc_auc(preds, "actual", "probability").first()["auc"])
+        return (depth, rate, n_trees, fold, roc_auc(preds, "actual", "probability").first()["auc"])
 
     # Each fit is scored on its held-out fold in its own thread; only the AUC comes back.
     results = models.fit_all([lambda j=j: evaluate(j) for j in jobs], workers=workers)

@@ -80,3 +80,13 @@ def test_sheet_export_and_preview(spark, scratch):
     rows = bronze.collect()
     assert len(rows) == 1 and rows[0]["id"] == 7 and rows[0]["credit_limit"] == 50000.0
     assert [r["id"] for r in reports.preview(spark.range(10), 3, ["id"]).collect()] == [0, 1, 2]
+
+
+def test_clean_typed_layout_passes_through(spark, sf001):
+    accounts = spark.read.parquet(f"{sf001}/credit_accounts.parquet")
+    bronze = ingest.bronze_ingest(accounts)
+    assert bronze.schema == accounts.schema or [f.dataType for f in bronze.schema] == [f.dataType for f in accounts.schema]
+    cleaned = accounts.select(
+        *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if t == "double" else F.col(c) for c, t in accounts.dtypes]
+    )
+    assert bronze.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(bronze).count() == 0
