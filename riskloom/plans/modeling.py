@@ -11,6 +11,7 @@ instead of refitting.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -196,9 +197,9 @@ def boosting_grid_search(
     folder: str,
     folds: int = 3,
     workers: int = 12,
-    depths: list[int] = GRID_DEPTHS,
-    rates: list[float] = GRID_RATES,
-    trees: list[int] = GRID_TREES,
+    depths: Sequence[int] = tuple(GRID_DEPTHS),
+    rates: Sequence[float] = tuple(GRID_RATES),
+    trees: Sequence[int] = tuple(GRID_TREES),
 ) -> DataFrame:
     """Three-fold cross-validated AUC of each boosting grid point on the training rows.
 
