@@ -15,7 +15,7 @@ from riskloom.operators import applications as apps_ops
 from riskloom.operators import layers, metrics, monitoring, stats
 from riskloom.plans.portfolio import accounts, gold_of
 from riskloom.schema import MODEL_FEATURES
-from riskloom.sources.tables import read_parquet, run_timestamp, write_table
+from riskloom.sources.tables import read_parquet, run_timestamp, write_log, write_table
 
 PERFORMANCE_LOG = "model_performance_log"
 DRIFT_LOG = "feature_drift_log"
@@ -72,7 +72,7 @@ def performance_log_rows(spark: SparkSession, folder: str, logged_at=None) -> Da
 
 def model_performance_log(spark: SparkSession, folder: str, mode: str = "overwrite") -> DataFrame:
     """One performance record per model version, written to the performance log."""
-    return write_table(performance_log_rows(spark, folder), PERFORMANCE_LOG, mode=mode)
+    return write_log(performance_log_rows(spark, folder), PERFORMANCE_LOG, mode=mode)
 
 
 def prediction_stability(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +124,7 @@ def drift_rows(spark: SparkSession, folder: str, approx: int | None = None) -> D
 
 def feature_drift(spark: SparkSession, folder: str, mode: str = "overwrite") -> DataFrame:
     """PSI and mean shift per model feature, written to the drift log."""
-    return write_table(drift_rows(spark, folder), DRIFT_LOG, mode=mode).orderBy(
+    return write_log(drift_rows(spark, folder), DRIFT_LOG, mode=mode).orderBy(
         F.array_position(F.array(*[F.lit(f) for f in MODEL_FEATURES]), F.col("feature"))
     )
 

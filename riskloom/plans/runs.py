@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import monitoring as mon
 from riskloom.operators import quality as q
 from riskloom.plans import modeling, monitoring, portfolio, quality, serving
-from riskloom.sources.tables import run_timestamp, write_table
+from riskloom.sources.tables import run_timestamp, write_log
 
 
 def model_monitoring(spark: SparkSession, folder: str, mode: str = "overwrite") -> DataFrame:
@@ -20,7 +20,7 @@ def model_monitoring(spark: SparkSession, folder: str, mode: str = "overwrite")
     retraining advice are joined to every model row (one-row frames).
     """
     logged_at = run_timestamp()
-    perf = write_table(monitoring.performance_log_rows(spark, folder, logged_at), monitoring.PERFORMANCE_LOG, mode=mode)
+    perf = write_log(monitoring.performance_log_rows(spark, folder, logged_at), monitoring.PERFORMANCE_LOG, mode=mode)
     drift = monitoring.feature_drift(spark, folder, mode=mode)
     stability = monitoring.prediction_stability(spark, folder).select(
         F.col("model_version").alias("model_type"),

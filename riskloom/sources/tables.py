@@ -132,3 +132,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def write_log(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write a run's log rows (replacing the log, or appending to it) and return this run's rows.
+
+    With ``overwrite`` the stored table is this run; with ``append`` the rows
+    are materialized once, appended, and returned without the older runs.
+    """
+    if mode == "overwrite":
+        return write_table(df, name, mode="overwrite")
+    rows = cut_lineage(df)
+    write_table(rows, name, mode=mode)
+    return rows

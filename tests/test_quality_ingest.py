@@ -90,3 +90,11 @@ def test_clean_typed_layout_passes_through(spark, sf001):
         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if t == "double" else F.col(c) for c, t in accounts.dtypes]
     )
     assert bronze.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(bronze).count() == 0
+
+
+def test_appending_logs_returns_this_run(spark, sf001):
+    first = quality_jobs.quality_log(spark, sf001)
+    again = quality_jobs.quality_log(spark, sf001, mode="append")
+    assert first.count() == 37 and again.count() == 37
+    stored = spark.read.parquet(f"{spark.conf.get('spark.riskloom.storage.dir')}/{quality_jobs.QUALITY_LOG}")
+    assert stored.count() == 74
