@@ -15,7 +15,7 @@ from riskloom.operators import applications as apps_ops
 from riskloom.operators import layers, metrics, monitoring, stats
 from riskloom.plans.portfolio import accounts, gold_of
 from riskloom.schema import MODEL_FEATURES
-from riskloom.sources.tables import read_parquet, run_timestamp, write_log, write_table
+from riskloom.sources.tables import cut_lineage, read_parquet, run_timestamp, write_log, write_table
 
 PERFORMANCE_LOG = "model_performance_log"
 DRIFT_LOG = "feature_drift_log"
@@ -151,10 +151,10 @@ def retrain_advice(spark: SparkSession, folder: str) -> DataFrame:
 
 def application_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Valid flag and errors per distinct application; rejected ones go to quarantine."""
-    raw = applications(spark, folder)
-    _, rejected = apps_ops.split_valid(raw)
-    write_table(rejected, QUARANTINE_TABLE)
-    return apps_ops.validate(raw)
+    # Deduplicate and validate once; the quarantine write and the result both read that copy.
+    checked = cut_lineage(apps_ops.with_errors(apps_ops.distinct_applications(applications(spark, folder))))
+    write_table(checked.filter(~F.col("valid")).drop("valid"), QUARANTINE_TABLE)
+    return checked.select("application_id", "timestamp", "valid", "errors")
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:
