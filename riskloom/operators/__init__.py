@@ -1,0 +1,2 @@
+"""DataFrame operators: layers, scorecard, reports, quality, statistics, metrics, monitoring,
+sampling, models, tree explanations, application validation and scoring."""

@@ -1,0 +1 @@
+"""Jobs: one function per report or task, taking a session and the folder of input tables."""

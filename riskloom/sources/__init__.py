@@ -1,0 +1 @@
+"""Reading and writing tables: layer storage, raw exports, sheet exports and CSV."""
