@@ -147,9 +147,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 1500, longest: int = 5
     chosen = [rows.filter(f"toxic = {y}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample * (2 - y)) for y in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]).dropDuplicates(["doc_id"]))
     short = docs.filter(F.length("text") <= longest).select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = sorted(((bytes(r.text), r.toxic, r.doc_id) for r in short.join(chosen, "doc_id").collect()), key=lambda r: r[::-1])
-    part = lambda y, quarter: [t for i, (t, z, _) in enumerate(found) if z == y and (i % 4 == 0) == quarter]
-    return calibrated(train(part(1, False), part(0, False)), part(1, True), part(0, True), share or 0.0)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted((r["doc_id"], r["toxic"], r["text"]) for batch in batches for r in batch.to_pylist())
+        part = lambda y, quarter: [t for i, (_, z, t) in enumerate(found) if z == y and (i % 4 == 0) == quarter]
+        model = calibrated(train(part(1, False), part(0, False)), part(1, True), part(0, True), share or 0.0)
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in model], names=Model._fields)
+
+    # the sample is bounded, so one task fits the model and the driver gets two dictionaries
+    row = short.join(chosen, "doc_id").repartition(1).mapInArrow(learn, "toxic binary, ordinary binary, slope double, offset double").first()
+    return Model(bytes(row[0]), bytes(row[1]), *row[2:]) if row else Model(b"", b"", 1e-3, 0.0)
 
 
 def toxicity(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
