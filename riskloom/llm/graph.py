@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.store import stored
 
 
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the smallest index that each one reaches."""
+    least = np.arange(len(linked))
+    while True:
+        step = np.minimum(least, np.where(linked, least[None, :], len(linked)).min(axis=1, initial=len(linked)))
+        if (step == least).all():
+            return least
+        least = step
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``edges`` (``a``, ``b``).
 

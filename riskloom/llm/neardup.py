@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.graph import components
+from riskloom.llm.graph import components, smallest_reachable
 from riskloom.llm.spans import BASE, Sums, byte_codes, mix, not_space, texts, words
 from riskloom.llm.store import stored
 from riskloom.sources.tables import read_parquet
 
 BANDS, ROWS = 24, 4  # at a similarity of 0.8, three pairs in a million share no band
 SLOTS = 97  # the next prime, so that a stride visits every slot once
+BLOCK = 500  # texts of one band that one comparison takes from either side
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -98,6 +99,54 @@ def confirm(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def common(sets: list[np.ndarray], most: int = 1 << 23) -> np.ndarray:
+    """The number of shared elements of every two sets, by products of incidence matrices of up to ``most`` cells."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.cumsum(count > 1) - 1
+    row, column = row[count[column] > 1], shared[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total, width = np.zeros((len(sets), len(sets)), np.float32), max(1, most // len(sets))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        there = np.zeros((len(sets), int(column[b - 1]) - first + 1), np.float32)
+        there[row[a:b], column[a:b] - first] = 1
+        total += there @ there.T
+    return total.astype(np.int64)
+
+
+def compare(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compare all texts of one band, or of two of its blocks, and link each to the smallest it reaches there."""
+
+    def linked(texts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        ids, parts, sets = zip(*texts)
+        tied = np.empty(0, int)
+        if len(set(parts)) > 1:
+            both, n = common(list(sets)), np.array([len(s) for s in sets])
+            least = smallest_reachable(100 * both >= percent * (n[:, None] + n[None, :] - both))
+            tied = np.flatnonzero(least != np.arange(len(ids)))
+        ids = np.array(ids)
+        return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[least[tied]] if len(tied) else ids[tied])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+        for batch in batches:
+            keys = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
+            ids, parts = batch.column(3).to_pylist(), batch.column(4).to_pylist()
+            for first, found in shingles(batch.column(5), size):
+                for i, one in enumerate(found, first):
+                    if keys[i] != key and held:
+                        yield linked(held)
+                        held = []
+                    key = keys[i]
+                    held.append((ids[i], parts[i], one))
+        if held:
+            yield linked(held)
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are similar by at least ``percent`` per cent (Jaccard).
 
@@ -107,8 +156,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Equal sets form one class and only its first document goes on.  Classes that
     share a band are first compared with the smallest of the band, which joins
-    nearly all copies; only pairs whose groups still differ are then compared
-    with each other.  A text without words, null included, links with nothing; a
+    nearly all copies; bands that still hold several groups are then compared
+    in full, block by block, and no pair of texts becomes a row.  A text without words, null included, links with nothing; a
     row without an id is its own group, with a null component.  The bands suit
     80 per cent or more.
     """
@@ -130,11 +179,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = components(found)
     part = F.coalesce("component", "doc_id").alias("part")
     placed = bands.join(groups, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "first", part)
-    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    apart = stored(placed.filter("first < doc_id").join(split.select("band"), "band", "left_semi"))
-    left, right = apart.select("band", F.col("doc_id").alias("a"), F.col("part").alias("p")), apart.select(
-        "band", F.col("doc_id").alias("b"), F.col("part").alias("q"))
-    more = links(left.join(right, "band").filter("a < b and p <> q").select("a", "b"))
+    split = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    apart = placed.join(split.filter("least < most"), "band").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    apart = apart.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    apart = apart.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "part")
+    apart = apart.join(text, F.col("doc_id") == F.col("id")).drop("id").repartition("band", "low", "high")
+    more = stored(apart.sortWithinPartitions("band", "low", "high").mapInArrow(compare(size, percent), "a long, b long"))
     groups = components(found.union(more)).withColumnRenamed("node", "class")
     known = classes.join(groups, "class", "left").select(*sets, F.coalesce("component", "class").alias("component_id"))
     rows = signed.drop("bands").join(known, sets, "left")
