@@ -1,4 +1,4 @@
-"""Feature rules on one base application with overrides, plus missing-value and band edges."""
+"""Features of whole accounts worked out by hand, plus missing months and band edges."""
 
 from __future__ import annotations
 
@@ -10,51 +10,31 @@ from pyspark.sql import functions as F
 from riskloom.operators import layers
 from riskloom.schema import ACCOUNT_SCHEMA, MODEL_FEATURES
 
-BASE = {
-    "id": 1,
-    "credit_limit": 200_000.0,
-    "sex": 1,
-    "education": 2,
-    "marriage": 1,
-    "age": 35,
-    **{f"pay_status_{i}": 0 for i in range(1, 7)},
-    **{f"bill_amt_{i}": 50_000.0 - 5_000.0 * (i - 1) for i in range(1, 7)},
-    **{f"pay_amt_{i}": 5_000.0 - 500.0 * (i - 1) for i in range(1, 7)},
-    "default_payment": 0,
-}
-
-# (overrides, feature, expected)
-CASES = [
-    ({"credit_limit": 100_000.0, "bill_amt_1": 50_000.0}, "credit_utilization", 0.5),
-    ({"credit_limit": 0.0}, "credit_utilization", 0.0),
-    ({"credit_limit": 100_000.0, "bill_amt_1": 120_000.0}, "credit_utilization", 1.2),
-    ({"bill_amt_1": 10_000.0, "pay_amt_1": 5_000.0}, "payment_ratio", 0.5),
-    ({"bill_amt_1": 0.0, "pay_amt_1": 5_000.0}, "payment_ratio", 1.0),
-    ({"bill_amt_1": 10_000.0, "pay_amt_1": 10_000.0}, "payment_ratio", 1.0),
-    ({"bill_amt_1": 10_000.0, "pay_amt_1": 10_000.0}, "pays_full_balance", 1),
-    ({"bill_amt_1": 10_000.0, "pay_amt_1": 0.0}, "payment_ratio", 0.0),
-    ({"bill_amt_1": 10_000.0, "pay_amt_1": 0.0}, "pays_full_balance", 0),
-    ({"pay_status_1": -1}, "delay_risk_1", 0),
-    ({"pay_status_1": 1}, "delay_risk_1", 1),
-    ({"pay_status_1": 2}, "delay_risk_1", 2),
-    ({"pay_status_1": 5}, "delay_risk_1", 3),
-    ({"education": 1}, "education_risk", 0),
-    ({"education": 3}, "education_risk", 2),
-    ({"marriage": 1}, "marital_risk", 0),
-    ({"marriage": 2}, "marital_risk", 1),
-    ({"bill_amt_1": 40_000.0}, "utilization_risk", 0),
-    ({"credit_limit": 100_000.0, "bill_amt_1": 90_000.0}, "utilization_risk", 3),
-    ({"pay_status_1": -1, "pay_status_2": -1, "pay_status_3": -1, "education": 1, "bill_amt_1": 20_000.0}, "total_risk_score", 0),
-    ({f"pay_status_{i}": s for i, s in enumerate([2, 1, 0, -1, 3, 0], 1)}, "months_delayed", 3),
-    ({f"pay_status_{i}": s for i, s in enumerate([1, 3, 2, 0, 0, 0], 1)}, "max_delay_months", 3),
-    ({f"bill_amt_{i}": 10_000.0 * i for i in range(1, 7)}, "total_bill_amt", 210_000.0),
-    ({"age": 25}, "is_young_borrower", 1),
-    ({"age": 35}, "is_young_borrower", 0),
-    ({"credit_limit": 100_000.0}, "log_credit_limit", math.log(100_001)),
-    # Missing history months count as 0 when an application is scored.
-    ({"pay_status_2": None, "bill_amt_2": None}, "avg_bill_amount", (50_000 + 40_000 + 35_000 + 30_000 + 25_000) / 6),
-    ({f"bill_amt_{i}": None for i in range(1, 7)}, "total_bill_amt", 0.0),
-    ({f"pay_status_{i}": None for i in range(1, 7)}, "max_delay_months", 0.0),
+def _account(limit, education, marriage, age, statuses, bills, payments):
+    months = {f"{name}_{i}": v for name, values in (("pay_status", statuses), ("bill_amt", bills), ("pay_amt", payments))
+              for i, v in enumerate(values, 1)}
+    return {"id": 7, "credit_limit": limit, "sex": 2, "education": education, "marriage": marriage, "age": age, **months,
+            "default_payment": 0}
+
+
+# Whole accounts with all their features worked out by hand.
+CAREFUL = _account(64_000.0, 1, 1, 41, [-1] * 6, [3_200.0, 1_600.0, 800.0, 400.0, 0.0, 0.0], [3_200.0, 1_600.0, 800.0, 400.0, 0.0, 0.0])
+STRETCHED = _account(30_000.0, 3, 2, 23, [2, 1, 4, 0, -2, 8], [24_000.0, 21_000.0, 18_000.0, 15_000.0, 12_000.0, 6_000.0],
+                     [600.0, 0.0, 300.0, 0.0, 900.0, 0.0])
+SPARSE = _account(0.0, 5, 0, 65, [None] * 6, [-500.0, None, None, None, None, None], [0.0] + [None] * 5)
+WORKED = [
+    (CAREFUL, dict(
+        credit_utilization=0.05, payment_ratio=1.0, pays_full_balance=1, is_young_borrower=0, delay_risk_1=0, delay_risk_2=0,
+        delay_risk_3=0, education_risk=0, marital_risk=0, utilization_risk=0, total_risk_score=0, months_delayed=0,
+        max_delay_months=-1, total_bill_amt=6_000.0, total_pay_amt=6_000.0, avg_bill_amount=1_000.0, log_credit_limit=math.log(64_001))),
+    (STRETCHED, dict(
+        credit_utilization=0.8, payment_ratio=0.025, pays_full_balance=0, is_young_borrower=1, delay_risk_1=2, delay_risk_2=1,
+        delay_risk_3=3, education_risk=2, marital_risk=1, utilization_risk=3, total_risk_score=12, months_delayed=4,
+        max_delay_months=8, total_bill_amt=96_000.0, total_pay_amt=1_800.0, avg_bill_amount=16_000.0, log_credit_limit=math.log(30_001))),
+    (SPARSE, dict(
+        credit_utilization=0.0, payment_ratio=1.0, pays_full_balance=1, is_young_borrower=0, delay_risk_1=0, delay_risk_2=0,
+        delay_risk_3=0, education_risk=3, marital_risk=2, utilization_risk=0, total_risk_score=5, months_delayed=0,
+        max_delay_months=0, total_bill_amt=-500.0, total_pay_amt=0.0, log_credit_limit=0.0)),
 ]
 
 
@@ -62,36 +42,25 @@ def _frame(spark, rows):
     return spark.createDataFrame([tuple(r[f.name] for f in ACCOUNT_SCHEMA.fields) for r in rows], ACCOUNT_SCHEMA)
 
 
-@pytest.fixture(scope="module")
-def features(spark):
-    rows = [{**BASE, **over, "id": i} for i, (over, _, _) in enumerate(CASES)]
-    out = layers.feature_frame(_frame(spark, rows), keep=["id"]).orderBy("id").collect()
-    return out
-
-
-@pytest.mark.parametrize("index", range(len(CASES)))
-def test_feature_case(features, index):
-    _, name, expected = CASES[index]
-    assert features[index][name] == pytest.approx(expected, rel=1e-9)
-
-
-def test_total_risk_score_range(features):
-    assert all(0 <= r["total_risk_score"] <= 18 for r in features)
+@pytest.mark.parametrize("account,expected", WORKED, ids=["careful", "stretched", "sparse"])
+def test_worked_accounts(spark, account, expected):
+    row = layers.feature_frame(_frame(spark, [account]), keep=["id"]).first()
+    assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-9)
 
 
 def test_thirty_eight_features_in_order(spark):
-    row = layers.feature_array(_frame(spark, [BASE])).first()
+    row = layers.feature_array(_frame(spark, [STRETCHED])).first()
     assert len(MODEL_FEATURES) == 38 == len(row["features"])
     assert MODEL_FEATURES[:2] == ["credit_limit", "age"] and MODEL_FEATURES[-1] == "total_pay_amt"
 
 
 def test_gold_lineages_on_missing_months(spark):
-    row = {**BASE, "bill_amt_3": None, "pay_status_1": None}
+    row = {**STRETCHED, "bill_amt_3": None, "pay_status_1": None}
     df = _frame(spark, [row])
     pandas_gold = layers.gold(layers.silver(df)).first()
     sql_gold = layers.gold(layers.silver(df, "sql"), "sql").first()
-    assert pandas_gold["total_bill_amt"] == pytest.approx(50_000 + 45_000 + 35_000 + 30_000 + 25_000)
-    assert pandas_gold["avg_bill_amount"] == pytest.approx((50_000 + 45_000 + 35_000 + 30_000 + 25_000) / 5)
+    assert pandas_gold["total_bill_amt"] == 78_000.0
+    assert pandas_gold["avg_bill_amount"] == pytest.approx(15_600.0)
     assert sql_gold["total_bill_amt"] is None and sql_gold["avg_bill_amount"] is None
     assert pandas_gold["delay_risk_1"] == 3 and sql_gold["delay_risk_1"] == 3
 
@@ -99,7 +68,7 @@ def test_gold_lineages_on_missing_months(spark):
 def test_band_edges(spark):
     ages = [18, 24, 25, 34, 35, 49, 50, 64, 65, None]
     limits = [0.0, 49_999.0, 50_000.0, 149_999.0, 150_000.0, 299_999.0, 300_000.0, None, 1.0, 1.0]
-    rows = [{**BASE, "id": i, "age": a, "credit_limit": lim} for i, (a, lim) in enumerate(zip(ages, limits))]
+    rows = [{**STRETCHED, "id": i, "age": a, "credit_limit": lim} for i, (a, lim) in enumerate(zip(ages, limits))]
     got = layers.gold(layers.silver(_frame(spark, rows))).orderBy("id").select("age_group", "credit_bucket").collect()
     assert [r[0] for r in got] == [
         "young", "young", "young_adult", "young_adult", "middle_aged", "middle_aged", "senior", "senior", "elderly", "elderly",
@@ -108,7 +77,7 @@ def test_band_edges(spark):
 
 
 def test_feature_path_has_no_python_or_shuffle(spark):
-    df = layers.feature_array(_frame(spark, [BASE]))
+    df = layers.feature_array(_frame(spark, [STRETCHED]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
     assert df.select(F.size("features")).first()[0] == 38

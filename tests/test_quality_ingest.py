@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.operators import ingest, quality
 from riskloom.plans import quality as quality_jobs
@@ -98,3 +99,12 @@ def test_appending_logs_returns_this_run(spark, sf001):
     assert first.count() == 37 and again.count() == 37
     stored = spark.read.parquet(f"{spark.conf.get('spark.riskloom.storage.dir')}/{quality_jobs.QUALITY_LOG}")
     assert stored.count() == 74
+
+
+def test_numbers_keep_their_digits(spark):
+    long = "1234567890123456789012345678901.5"
+    cells = ["0.1234567890123", long, " 3.99999999999999 ", "-.5", "+7", "9223372036854775808", "1e5", "12.", None]
+    df = spark.createDataFrame([(c,) for c in cells], "x string")
+    rows = df.select(ingest.parse_number("x", T.DoubleType()), ingest.parse_number("x", T.LongType())).collect()
+    assert [r[0] for r in rows] == [0.1234567890123, float(long), 3.99999999999999, -0.5, 7.0, 9223372036854775808.0, None, 12.0, None]
+    assert [r[1] for r in rows] == [0, None, 3, 0, 7, None, None, 12, None]

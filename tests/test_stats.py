@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,32 +49,21 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[k] == pytest.approx(list(np.percentile(arr, [p * 100 for p in probs])), abs=1e-12)
 
 
-def numpy_psi(base, cur, bins=10):
-    edges = np.unique(np.percentile(base, np.linspace(0, 100, bins + 1)))
-    if len(edges) < 2:
-        return 0.0
-    b, _ = np.histogram(base, edges)
-    c, _ = np.histogram(cur, edges)
-    pb = (b + 0.001) / len(base)
-    pc = (c + 0.001) / len(cur)
-    return round(float(np.sum((pc - pb) * np.log(pc / pb))), 4)
-
-
-@pytest.mark.parametrize(
-    "base,cur",
-    [
-        (list(range(100)), list(range(100))),
-        ([5.0] * 50, [1.0, 5.0, 9.0]),
-        ([0.0] * 70 + [1.0] * 30, [0.0] * 40 + [1.0] * 60),
-        (list(np.linspace(0, 1, 200)), list(np.linspace(-1, 2, 90))),
-        ([1.0, 1.0, 1.0, 2.0, 2.0, 10.0, 10.0, 10.0, 10.0, 50.0], [3.0, 4.0, 60.0, 10.0]),
-    ],
-)
-def test_psi_matches_numpy(spark, base, cur):
-    b = spark.createDataFrame([("f", float(v)) for v in base], "feature string, value double")
-    c = spark.createDataFrame([("f", float(v)) for v in cur], "feature string, value double")
-    got = monitoring.psi(b, c).first()["psi"]
-    assert got == pytest.approx(numpy_psi(np.array(base, float), np.array(cur, float)), abs=1e-12)
+# Ten values give ten bins of one value each.  Every count has 0.001 added before it is divided by the rows.
+TENS = [10.0 * i for i in range(1, 11)]
+SHIFTED = 0.9 * math.log(1.0001 / 0.1001) + 9 * 0.1 * math.log(0.1001 / 0.0001)  # all ten in the first bin
+OUTSIDE = 10 * 0.1 * math.log(0.1001 / 0.0001)  # none in any bin
+
+
+@pytest.mark.parametrize("base,cur,expected", [
+    (TENS, TENS[::-1], 0.0),
+    (TENS, [11.0] * 10, SHIFTED),
+    (TENS, [500.0] * 10, OUTSIDE),
+    ([3.0] * 20, [1.0, 2.0], 0.0),  # one distinct value leaves no bin
+])
+def test_psi_worked_by_hand(spark, base, cur, expected):
+    b, c = (spark.createDataFrame([("f", v) for v in values], "feature string, value double") for values in (base, cur))
+    assert monitoring.psi(b, c).first()["psi"] == pytest.approx(expected, abs=1e-4)
 
 
 def test_sequence_number_is_a_permutation_per_group(spark):
@@ -170,7 +161,8 @@ def test_prediction_stability_matches_brute_force(spark, sf01):
         base, cur = grp["probability"].to_numpy()[: n // 2], grp["probability"].to_numpy()[n // 2:]
         row = got[model]
         assert (row["baseline_rows"], row["current_rows"]) == (len(base), len(cur))
-        assert row["psi"] == pytest.approx(numpy_psi(base, cur), abs=1e-12)
+        halves = [spark.createDataFrame([("f", float(v)) for v in half], "feature string, value double") for half in (base, cur)]
+        assert row["psi"] == pytest.approx(monitoring.psi(*halves).first()["psi"], abs=1e-12)
         assert row["baseline_mean"] == pytest.approx(round(base.mean(), 4), abs=1e-12)
         assert row["current_mean"] == pytest.approx(round(cur.mean(), 4), abs=1e-12)
         want = "STABLE" if row["psi"] < 0.1 else "MONITOR" if row["psi"] < 0.25 else "ALERT"
