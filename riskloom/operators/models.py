@@ -9,18 +9,21 @@ iterative fits do not re-run its lineage and survive lost executors.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.stats import roc_auc
 from riskloom.schema import LABEL, MODEL_FEATURES
-from riskloom.sources.tables import cut_lineage
+from riskloom.sources.tables import cut_lineage, path_exists
 
 # Hyperparameters of the three baseline models and the weighted main model.
 FOREST = {"numTrees": 100, "maxDepth": 10}
@@ -36,23 +39,14 @@ LOGISTIC_MAX_ITER = 1000
 SEED = 42
 
 
-ROWS_PER_TRAINING_PARTITION = 50_000
-MIN_TRAINING_PARTITIONS = 2
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Cut the lineage of a training table with a reliable checkpoint.
 
-    Iterative fits run several jobs per tree, so a small table is narrowed to
-    about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows (a narrow
-    coalesce, at least ``MIN_TRAINING_PARTITIONS``); a large table keeps its
-    partitions.
+    Rows are dealt out evenly first, and adaptive execution sizes the
+    partitions by their bytes, so a small table costs few tasks in each of the
+    many jobs of an iterative fit.
     """
-    staged = cut_lineage(df)
-    rows = staged.count()
-    current = staged.rdd.getNumPartitions()
-    target = max(MIN_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    return staged.coalesce(target) if target < current else staged
+    return cut_lineage(df.hint("rebalance"))
 
 
 def fit_all(jobs: Sequence, workers: int = 8) -> list:
@@ -106,6 +100,21 @@ def fit_pipeline(estimator, train: DataFrame, features: Sequence[str] = MODEL_FE
     return Pipeline(stages=[assembler(features), estimator]).fit(train)
 
 
+def first_trees(model: PipelineModel, n: int) -> PipelineModel:
+    """A boosted model after its first ``n`` rounds.
+
+    Each round only adds a tree to those before it, so this is the model that a
+    fit of ``n`` rounds with the same settings gives.
+    """
+    *before, boosted = model.stages
+    jvm = SparkContext.getOrCreate()._jvm
+    ml = jvm.org.apache.spark.ml
+    trees = JavaWrapper._new_java_array(list(boosted._java_obj.trees())[:n], ml.regression.DecisionTreeRegressionModel)
+    weights = JavaWrapper._new_java_array(boosted.treeWeights[:n], jvm.double)
+    short = ml.classification.GBTClassificationModel(f"{boosted.uid}_{n}", trees, weights)
+    return PipelineModel([*before, GBTClassificationModel(short)])
+
+
 def fit_on_scaled(estimator, train: DataFrame) -> PipelineModel:
     """Fit on an ``array<double>`` column ``scaled`` turned into the feature vector."""
     return estimator.fit(train.withColumn("features", array_to_vector("scaled")))
@@ -119,9 +128,8 @@ def probability_of_default(model, df: DataFrame) -> DataFrame:
     return out.drop(*drop).withColumnRenamed("_p", "probability")
 
 
-def predictions(model, test: DataFrame, keep: Sequence[str] = ("id",), cut: float = 0.5) -> DataFrame:
-    """id, actual, predicted and probability for each test row."""
-    scored = probability_of_default(model, test)
+def decisions(scored: DataFrame, keep: Sequence[str] = ("id",), cut: float = 0.5) -> DataFrame:
+    """id, actual, predicted and probability of rows that carry a ``probability``."""
     return scored.select(
         *keep,
         F.col(LABEL).alias("actual"),
@@ -130,6 +138,11 @@ def predictions(model, test: DataFrame, keep: Sequence[str] = ("id",), cut: floa
     )
 
 
+def predictions(model, test: DataFrame, keep: Sequence[str] = ("id",), cut: float = 0.5) -> DataFrame:
+    """id, actual, predicted and probability for each test row."""
+    return decisions(probability_of_default(model, test), keep, cut)
+
+
 def evaluate(preds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """AUC (exact), accuracy and F1 of class 1 per group of a predictions table."""
     by = list(by)
@@ -152,14 +165,32 @@ def evaluate(preds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return auc.select("auc").crossJoin(mets)
 
 
-def save_model(model: PipelineModel, path: str, metadata: dict | None = None) -> None:
-    """Save the pipeline (overwriting) and a one-row JSON metadata record beside it."""
+def fit_path(model: PipelineModel, folder: str) -> str:
+    """The folder below ``folder`` that belongs to this fit alone."""
+    return f"{folder}/{model.stages[-1].uid}"
+
+
+def save_model(model: PipelineModel, folder: str, metadata: dict | None = None) -> str:
+    """Save a fit in its own folder and make it the newest one below ``folder``; return its path.
+
+    The metadata record is written last.  Readers go by these records, so they
+    find the fit before or this one, always whole, while other jobs fit too.
+    """
+    path = fit_path(model, folder)
     model.write().overwrite().save(f"{path}/model")
-    if metadata is not None:
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{path}/metadata")
+    record = {**(metadata or {}), "model_uid": model.stages[-1].uid, "saved_at": time.time()}
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    return path
+
+
+def newest_model(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest fit saved below ``folder``, or None."""
+    records = f"{folder}/*/metadata"
+    if not path_exists(spark, records, "json"):
+        return None
+    newest = spark.read.json(records).orderBy(F.desc("saved_at"), "model_uid").first()
+    return f"{folder}/{newest['model_uid']}"
 
 
 def load_model(path: str) -> PipelineModel:

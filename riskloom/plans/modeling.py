@@ -3,9 +3,9 @@
 Data: gold rows of the portfolio with a 0/1 label, as the 38 model features.
 Split: stratified 80/20 by label with a seeded hash (seed 42).  The fitted
 weighted boosting model is saved under the model store
-(``{storage root}/models/{portfolio key}/weighted_boosting``) with a metadata
-record; scoring jobs load it from there, and explanation jobs reuse it
-instead of refitting.
+(``{storage root}/models/{portfolio key}/weighted_boosting``), each fit in a
+folder of its own with its scored test rows and a metadata record.  Scoring
+jobs load the newest fit, and explanation jobs explain its test rows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from riskloom.operators import explain, layers, models, sampling
 from riskloom.operators.stats import roc_auc, sequence_number
 from riskloom.plans.portfolio import accounts
 from riskloom.schema import LABEL, MODEL_FEATURES
-from riskloom.sources.tables import path_exists, storage_root, write_table
+from riskloom.sources.tables import storage_root, write_table
 
 PREDICTIONS_TABLE = "model_predictions"
 WEIGHTED_PREDICTIONS_TABLE = "weighted_model_predictions"
@@ -119,14 +119,15 @@ def baseline_model_training(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("model", "auc", "accuracy", "f1", best.alias("is_best")).orderBy(F.desc("auc"), "model")
 
 
-def fit_weighted(spark: SparkSession, folder: str):
-    """Fit the class-weighted boosting model on the train side; save it with metadata."""
+def fit_weighted(spark: SparkSession, folder: str) -> str:
+    """Fit the class-weighted boosting model on the train side; save it with its scored test rows; return its path."""
     split = split_features(spark, folder)
     train = _weighted_train(split)
     model = models.fit_pipeline(models.weighted_boosting(), train)
-    test = split.filter("split = 'test'")
-    preds = models.predictions(model, test, keep=("row_number", "id"))
-    auc = roc_auc(preds, "actual", "probability").first()["auc"]
+    store = model_dir(spark, folder, "weighted_boosting")
+    path = models.fit_path(model, store)
+    models.probability_of_default(model, split.filter("split = 'test'")).write.parquet(f"{path}/test_rows")
+    auc = roc_auc(models.decisions(scored_test_rows(spark, path)), "actual", "probability").first()["auc"]
     meta = {
         "model_type": "spark_ml_gbt_classifier",
         "training_samples": train.count(),
@@ -134,34 +135,34 @@ def fit_weighted(spark: SparkSession, folder: str):
         "n_features": len(MODEL_FEATURES),
         "feature_names": list(MODEL_FEATURES),
     }
-    path = model_dir(spark, folder, "weighted_boosting")
-    models.save_model(model, path, meta)
-    return model, path, split
+    return models.save_model(model, store, meta)
 
 
-def weighted_model(spark: SparkSession, folder: str, refit: bool = False):
-    """(model, path, split): the saved weighted model if present, else fit and save it."""
-    path = model_dir(spark, folder, "weighted_boosting")
-    if not refit and path_exists(spark, f"{path}/metadata", "text"):
-        return models.load_model(path), path, split_features(spark, folder)
-    return fit_weighted(spark, folder)
+def scored_test_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The held-out rows of a saved fit, with the probabilities it gave them."""
+    return spark.read.parquet(f"{path}/test_rows")
+
+
+def weighted_model_path(spark: SparkSession, folder: str) -> str:
+    """Where the newest weighted model lies; fits one if there is none."""
+    return models.newest_model(spark, model_dir(spark, folder, "weighted_boosting")) or fit_weighted(spark, folder)
 
 
 def weighted_boosting_training(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the main model (refitting), write its test predictions and return them."""
-    model, _, split = fit_weighted(spark, folder)
-    preds = models.predictions(model, split.filter("split = 'test'"))
-    return write_table(preds, WEIGHTED_PREDICTIONS_TABLE)
-
-
-def model_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the serving model; check the reloaded model predicts the same."""
-    model, path, split = fit_weighted(spark, folder)
-    reloaded = models.load_model(path)
-    test = split.filter("split = 'test'")
-    a = models.probability_of_default(model, test).select("row_number", F.col("probability").alias("_a"))
-    b = models.probability_of_default(reloaded, test).select("row_number", F.col("probability").alias("_b"))
-    diff = a.join(b, "row_number").agg(F.max(F.abs(F.col("_a") - F.col("_b"))).alias("d")).first()["d"]
+    path = fit_weighted(spark, folder)
+    return write_table(models.decisions(scored_test_rows(spark, path)), WEIGHTED_PREDICTIONS_TABLE)
+
+
+def model_export(spark: SparkSession, folder: str, refit: bool = True) -> DataFrame:
+    """Fit and save the serving model; check that it predicts the same when loaded again.
+
+    With ``refit=False`` the newest saved model is checked instead.
+    """
+    path = fit_weighted(spark, folder) if refit else weighted_model_path(spark, folder)
+    test = scored_test_rows(spark, path).withColumnRenamed("probability", "_fitted")
+    again = models.probability_of_default(models.load_model(path), test)
+    diff = again.agg(F.max(F.abs(F.col("probability") - F.col("_fitted"))).alias("d")).first()["d"]
     if diff is not None and diff > 1e-12:
         raise RuntimeError(f"reloaded model differs by {diff}")
     return models.load_metadata(spark, path)
@@ -196,32 +197,31 @@ def boosting_grid_search(
     spark: SparkSession,
     folder: str,
     folds: int = 3,
-    workers: int = 12,
+    workers: int = 9,
     depths: Sequence[int] = tuple(GRID_DEPTHS),
     rates: Sequence[float] = tuple(GRID_RATES),
     trees: Sequence[int] = tuple(GRID_TREES),
 ) -> DataFrame:
     """Three-fold cross-validated AUC of each boosting grid point on the training rows.
 
-    Folds are stratified by label (seeded hash).  All grid point x fold fits
-    are independent, so they run concurrently; each held-out fold is scored
-    with the exact AUC.
+    Folds are stratified by label (seeded hash).  One fit with the most trees
+    serves every tree count, as its first trees are the shorter fit.  Fits are
+    independent and run concurrently, the deepest first; each held-out fold is
+    scored with the exact AUC.
     """
     split = split_features(spark, folder)
     train = split.filter("split = 'train'").drop("split", "row_number")
     data = models.stage(sampling.stratified_folds(train, folds, LABEL, SEED))
-    points = [(d, r, t) for d in depths for r in rates for t in trees]
-    jobs = [(p, f) for p in points for f in range(1, folds + 1)]
 
-    def evaluate(job):
-        (depth, rate, n_trees), fold = job
-        est = models.boosting(maxDepth=depth, stepSize=rate, maxIter=n_trees)
+    def evaluate(depth: int, rate: float, fold: int) -> list[tuple]:
+        est = models.boosting(maxDepth=depth, stepSize=rate, maxIter=max(trees))
         model = models.fit_pipeline(est, data.filter(F.col("fold") != fold))
-        preds = models.predictions(model, data.filter(F.col("fold") == fold), keep=())
-        return (depth, rate, n_trees, fold, roc_auc(preds, "actual", "probability").first()["auc"])
+        held_out = data.filter(F.col("fold") == fold)
+        scored = {n: models.predictions(models.first_trees(model, n), held_out, keep=()) for n in trees}
+        return [(depth, rate, n, fold, roc_auc(p, "actual", "probability").first()["auc"]) for n, p in scored.items()]
 
-    # Each fit is scored on its held-out fold in its own thread; only the AUC comes back.
-    results = models.fit_all([lambda j=j: evaluate(j) for j in jobs], workers=workers)
+    fits = [(d, r, f) for d in sorted(depths, reverse=True) for r in rates for f in range(1, folds + 1)]
+    results = sum(models.fit_all([lambda fit=fit: evaluate(*fit) for fit in fits], workers=workers), [])
     scores = spark.createDataFrame(
         results, "max_depth int, learning_rate double, trees int, fold int, auc double"
     )
@@ -232,13 +232,14 @@ def boosting_grid_search(
 
 def forest_feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Top impurity importances of the baseline random forest (loaded if saved, else fitted)."""
-    path = model_dir(spark, folder, "random_forest")
-    if path_exists(spark, f"{path}/model/metadata", "text"):
+    store = model_dir(spark, folder, "random_forest")
+    path = models.newest_model(spark, store)
+    if path:
         rf = models.load_model(path)
     else:
         split = split_features(spark, folder)
         rf = models.fit_pipeline(models.forest(), split.filter("split = 'train'"))
-        models.save_model(rf, path)
+        models.save_model(rf, store)
     imp = rf.stages[-1].featureImportances.toArray()
     rows = [(f, float(v)) for f, v in zip(MODEL_FEATURES, imp)]
     df = spark.createDataFrame(rows, "feature string, importance double")
@@ -250,8 +251,7 @@ def forest_feature_importance(spark: SparkSession, folder: str, k: int = 15) ->
 # Explanation -------------------------------------------------------------------
 
 
-def _test_rows(split: DataFrame) -> DataFrame:
-    test = split.filter("split = 'test'")
+def _test_rows(test: DataFrame) -> DataFrame:
     numbered = sequence_number(test.withColumnRenamed("row_number", "_split_row"), ["_split_row"], name="row_number")
     return numbered.select(
         "row_number", "id", LABEL, F.array(*[F.col(c) for c in MODEL_FEATURES]).alias("features"), *MODEL_FEATURES
@@ -259,8 +259,9 @@ def _test_rows(split: DataFrame) -> DataFrame:
 
 
 def shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
-    model, path, split = weighted_model(spark, folder)
-    rows = models.stage(_test_rows(split))
+    path = weighted_model_path(spark, folder)
+    model = models.load_model(path)
+    rows = models.stage(_test_rows(scored_test_rows(spark, path)))
     return explain.shap_values(spark, path, model, rows)
 
 
@@ -269,8 +270,9 @@ def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explain_top_factors(spark: SparkSession, folder: str) -> DataFrame:
-    model, path, split = weighted_model(spark, folder)
-    rows = models.stage(_test_rows(split))
+    path = weighted_model_path(spark, folder)
+    model = models.load_model(path)
+    rows = models.stage(_test_rows(scored_test_rows(spark, path)))
     preds = models.predictions(model, rows.drop("features"), keep=("row_number", "id")).filter(F.col("predicted") == 1)
     attr = explain.shap_values(spark, path, model, rows.join(preds.select("row_number"), "row_number", "left_semi"))
     factors = explain.top_factors(attr)
@@ -287,12 +289,12 @@ def model_info(spark: SparkSession, folder: str) -> DataFrame:
 
     Missing metadata fields fall back to defaults (unknown kind, 0 rows, AUC 0.0).
     """
-    model, path, _ = weighted_model(spark, folder)
+    path = weighted_model_path(spark, folder)
     meta = models.load_metadata(spark, path)
     return meta.select(
         "model_type",
         "n_features",
         "training_samples",
         "auc_score",
-        F.lit(model.stages[-1].uid).alias("model_uid"),
+        F.lit(path.rsplit("/", 1)[-1]).alias("model_uid"),
     )

@@ -72,7 +72,7 @@ def daily_credit_risk_run(spark: SparkSession, folder: str, enforce_gate: bool =
         ("quality_gate", lambda s, f: quality.quality_gate(s, f, enforce=enforce_gate)),
         ("baseline_models", modeling.baseline_model_training),
         ("weighted_model", modeling.weighted_boosting_training),
-        ("model_export", modeling.model_export),
+        ("model_export", lambda s, f: modeling.model_export(s, f, refit=False)),
         ("model_monitoring", model_monitoring),
         ("stream_scoring", serving.stream_application_scoring),
     ]

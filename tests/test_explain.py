@@ -53,8 +53,7 @@ def fitted(spark, scratch):
         rows.append((i, float(a), float(b), float(c), float(d), y, 1.0 + y))
     df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, default_payment int, weight double")
     model = models.fit_pipeline(models.boosting(maxIter=4, maxDepth=3, weight="weight", stepSize=0.3), df, FEATURES)
-    path = f"{scratch}/toy_gbt"
-    models.save_model(model, path)
+    path = models.save_model(model, f"{scratch}/toy_gbt")
     rows_df = df.select(F.col("id").alias("row_number"), "id", F.array(*FEATURES).alias("features"))
     return model, path, df, rows_df
 
@@ -84,3 +83,23 @@ def test_top_factors_are_largest_positive(spark, fitted):
         pos = grp[grp["attribution"] > 0].sort_values(["attribution", "feature"], ascending=[False, True]).head(2)
         got = factors.get(rid, [])
         assert [f["feature"] for f in got] == list(pos["feature"])
+
+
+def test_first_trees_are_the_shorter_fit(spark, fitted):
+    _, _, df, _ = fitted
+    long, short = (models.fit_pipeline(models.boosting(maxIter=n, maxDepth=3, stepSize=0.3), df, FEATURES) for n in (5, 2))
+    cut, full = (models.predictions(m, df).sort("id").collect() for m in (models.first_trees(long, 2), long))
+    assert cut == models.predictions(short, df).sort("id").collect() != full
+
+
+def test_readers_find_the_newest_whole_fit(spark, fitted, tmp_path):
+    _, _, df, _ = fitted
+    store = f"{tmp_path}/store"
+    assert models.newest_model(spark, store) is None
+    first, second, third = (models.fit_pipeline(models.boosting(maxIter=1, maxDepth=n), df, FEATURES) for n in (1, 2, 3))
+    old = models.save_model(first, store)
+    third.write().save(f"{models.fit_path(third, store)}/model")  # a save that was cut short: no record
+    assert models.newest_model(spark, store) == old
+    new = models.save_model(second, store)
+    assert models.newest_model(spark, store) == new != old
+    assert models.load_model(old).stages[-1].uid == first.stages[-1].uid
