@@ -28,8 +28,10 @@ def accounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, folder, "credit_accounts")
 
 
-def raw_export(spark: SparkSession, folder: str, csv_path: str | None = None) -> DataFrame:
-    return read_raw(spark, table=f"{folder.rstrip('/')}/account_upload.parquet", csv_path=csv_path)
+def raw_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export as a table (``account_upload.parquet``), or else as text (``account_upload.csv``)."""
+    path = f"{folder.rstrip('/')}/account_upload"
+    return read_raw(spark, table=f"{path}.parquet", csv_path=f"{path}.csv")
 
 
 # Layers ---------------------------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators import ingest, quality
+from riskloom.plans import portfolio
 from riskloom.plans import quality as quality_jobs
 from riskloom.schema import ACCOUNT_COLUMNS, RAW_NAMED, RAW_POSITIONAL
 
@@ -108,3 +109,12 @@ def test_numbers_keep_their_digits(spark):
     rows = df.select(ingest.parse_number("x", T.DoubleType()), ingest.parse_number("x", T.LongType())).collect()
     assert [r[0] for r in rows] == [0.1234567890123, float(long), 3.99999999999999, -0.5, 7.0, 9223372036854775808.0, None, 12.0, None]
     assert [r[1] for r in rows] == [0, None, 3, 0, 7, None, None, 12, None]
+
+
+def test_export_as_text_where_there_is_no_table(spark, tmp_path):
+    # Made-up accounts; the header recurs where two exports were joined.
+    header = ",".join(RAW_NAMED)
+    account = "{},50000,1,2,1,30," + ",".join(["0"] * 6 + ["100.5"] * 6 + ["10"] * 6 + ["0"])
+    (tmp_path / "account_upload.csv").write_text("\n".join([header, account.format(7), header, account.format(8)]) + "\n")
+    rows = portfolio.bronze_ingest(spark, str(tmp_path)).sort("id").collect()
+    assert [(r["id"], r["bill_amt_6"], r["default_payment"]) for r in rows] == [(7, 100.5, 0), (8, 100.5, 0)]
