@@ -42,7 +42,8 @@ def log_ratio(docs: DataFrame, target: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, *total[:, used])], names=["bucket", "every", "wanted"])
 
-    marked = docs.join(target.select("doc_id", F.lit(1).alias("mark")).distinct(), "doc_id", "left")
+    # The target grows with the corpus, so it is never broadcast; texts are shuffled once at every size.
+    marked = docs.join(target.select("doc_id", F.lit(1).alias("mark")).distinct().hint("merge"), "doc_id", "left")
     marked = marked.select(F.col("text").cast("binary"), F.coalesce("mark", F.lit(0)).alias("mark"))
     rows = marked.mapInArrow(count, "bucket long, every long, wanted long").groupBy("bucket").agg(F.sum("every"), F.sum("wanted"))
     shares = np.ones((2, BUCKETS))
