@@ -25,7 +25,7 @@ MANTISSA_BUCKETS = 256
 
 
 def order_bucket(value: Column) -> Column:
-    """An order-preserving integer bucket of a number (or a timestamp, as epoch seconds).
+    """An order-preserving integer bucket of a number.
 
     Sign, binary exponent and the top mantissa bits: ``a < b`` implies
     ``bucket(a) <= bucket(b)``.  NULL sorts first and NaN last, as Spark orders
@@ -49,9 +49,9 @@ def order_bucket(value: Column) -> Column:
 def _with_slice(df: DataFrame, first: str, n: int, uniform_hash: bool) -> DataFrame:
     """Add ``_slice``, a non-decreasing function of ``first``: rows in a lower slice sort first.
 
-    A uniform 64-bit hash is cut into ``n`` equal ranges by arithmetic; any
-    other column into :func:`order_bucket` buckets.  Either way the slice is a
-    pure function of the row, so every branch of a plan that re-reads the
+    A uniform 64-bit hash is cut into ``n`` equal ranges by arithmetic, a time
+    column into hours, any other column into :func:`order_bucket` buckets.  The
+    slice is always a pure function of the row, so every branch of a plan that re-reads the
     input agrees on it.
     """
     if uniform_hash:
@@ -59,7 +59,8 @@ def _with_slice(df: DataFrame, first: str, n: int, uniform_hash: bool) -> DataFr
         return df.withColumn("_slice", F.least(F.floor(share * n), F.lit(n - 1)).cast("bigint"))
     col = F.col(first)
     if isinstance(df.schema[first].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        col = F.unix_micros(col.cast("timestamp")) / 1e6
+        hour = F.floor(F.unix_seconds(col.cast("timestamp")) / 3600)
+        return df.withColumn("_slice", F.coalesce(hour, F.lit(-(2**40))))
     return df.withColumn("_slice", order_bucket(col))
 
 

@@ -167,3 +167,14 @@ def test_prediction_stability_matches_brute_force(spark, sf01):
         assert row["current_mean"] == pytest.approx(round(cur.mean(), 4), abs=1e-12)
         want = "STABLE" if row["psi"] < 0.1 else "MONITOR" if row["psi"] < 0.25 else "ALERT"
         assert row["status"] == want
+
+
+def test_times_within_a_week_are_numbered_in_many_slices(spark):
+    from riskloom.operators.stats import _with_slice
+
+    at = F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 7919 % 604_800)  # made-up times in one week
+    df = spark.range(2000).select("id", at.alias("at")).unionByName(spark.range(1).select("id", F.lit(None).cast("timestamp").alias("at")))
+    assert _with_slice(df, "at", 8, False).select("_slice").distinct().count() == 169
+    rows = sequence_number(df, ["at", "id"], name="rn").orderBy("rn").collect()
+    assert [r["rn"] for r in rows] == list(range(1, 2002)) and rows[0]["at"] is None
+    assert [(r["at"], r["id"]) for r in rows[1:]] == sorted((r["at"], r["id"]) for r in rows[1:])
