@@ -31,7 +31,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.schema import MODEL_FEATURES
@@ -230,27 +230,44 @@ def shap_importance(attr: DataFrame, k: int = 15) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "feature", "mean_abs_attribution").orderBy("rank")
 
 
-def top_factors(attr: DataFrame, k: int = 5) -> DataFrame:
-    """Per row: up to ``k`` largest strictly positive attributions, descending (ties by name).
-
-    Each group is one row's attributions, at most one per feature.
-    """
-    pos = attr.filter(F.col("attribution") > 0)
-    grouped = pos.groupBy("row_number").agg(
-        F.collect_list(F.struct(F.col("attribution"), F.col("feature"), F.col("feature_value"))).alias("_f")
-    )
+def _largest(found: Column, k: int) -> Column:
+    """The ``k`` largest attributions of a list, descending, ties by feature name."""
     ordered = F.array_sort(
-        "_f",
+        found,
         lambda a, b: F.when(a["attribution"] > b["attribution"], -1)
         .when(a["attribution"] < b["attribution"], 1)
         .when(a["feature"] < b["feature"], -1)
         .when(a["feature"] > b["feature"], 1)
         .otherwise(0),
     )
-    top = F.transform(
+    return F.transform(
         F.slice(ordered, 1, k),
         lambda s: F.struct(
             s["feature"].alias("feature"), s["feature_value"].alias("value"), s["attribution"].alias("attribution")
         ),
     )
-    return grouped.select("row_number", top.alias("factors"))
+
+
+def reasons(attr: DataFrame, k: int = 5) -> DataFrame:
+    """Per row: its log-odds as the base value, up to ``k`` largest positive attributions and the sum of all others."""
+    rows = attr.groupBy("row_number").agg(
+        F.any_value("base_value").alias("base_value"),
+        F.any_value("log_odds").alias("log_odds"),
+        F.sum("attribution").alias("_total"),
+        F.collect_list(F.struct("attribution", "feature", "feature_value")).alias("_f"),
+    )
+    rows = rows.withColumn("reasons", _largest(F.filter("_f", lambda s: s["attribution"] > 0), k))
+    listed = F.aggregate("reasons", F.lit(0.0), lambda total, s: total + s["attribution"])
+    return rows.select("row_number", "base_value", "log_odds", "reasons", (F.col("_total") - listed).alias("other_attribution"))
+
+
+def top_factors(attr: DataFrame, k: int = 5) -> DataFrame:
+    """Per row: up to ``k`` largest strictly positive attributions, descending (ties by name).
+
+    Each group is one row's attributions, at most one per feature.
+    """
+    pos = attr.filter(F.col("attribution") > 0)
+    grouped = pos.groupBy("row_number").agg(
+        F.collect_list(F.struct(F.col("attribution"), F.col("feature"), F.col("feature_value"))).alias("_f")
+    )
+    return grouped.select("row_number", _largest(F.col("_f"), k).alias("factors"))

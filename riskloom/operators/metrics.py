@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.stats import auc_from_counts, counts_summary, score_counts
+from riskloom.functions.ladders import band
+from riskloom.operators.stats import auc_from_counts, counts_summary, roc_auc, score_counts, sequence_number
 
 CUT = 0.5
 
@@ -28,10 +29,11 @@ def latest_scores(scores: DataFrame, require_actual: bool = True) -> DataFrame:
     usable = F.col("probability").isNotNull() & ~F.isnan("probability")
     if require_actual:
         usable = usable & F.col("actual").isNotNull()
-    latest = scores.filter(usable).groupBy("id", "model_version").agg(
-        F.max_by(F.struct("scored_at", "probability", "actual"), F.col("scored_at")).alias("_s")
+    return scores.filter(usable).groupBy("id", "model_version").agg(
+        F.max("scored_at").alias("scored_at"),
+        F.max_by("probability", "scored_at").alias("probability"),
+        F.max_by("actual", "scored_at").alias("actual"),
     )
-    return latest.select("id", "model_version", "_s.scored_at", "_s.probability", "_s.actual")
 
 
 def with_prediction(df: DataFrame, score: str = "probability", cut: float = CUT) -> DataFrame:
@@ -150,3 +152,58 @@ def performance(df: DataFrame, by: Sequence[str], decimals: int | None = 4) -> D
         F.col("rows").alias("test_size"),
         r(F.col("positives") / F.col("rows")).alias("default_rate_test"),
     )
+
+
+def score_gains(scores: DataFrame, by: str = "model_version", parts: int = 10) -> DataFrame:
+    """Default rate, lift and share of defaults caught per score decile of each model; decile 1 is the riskiest.
+
+    Rows rank by probability, ties by id.  Shares and lifts without a denominator are NULL.
+    """
+    ranked = sequence_number(scores.withColumn("_order", -F.col("probability")), ["_order", "id"], by=[by], name="_rank")
+    sizes = scores.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    decile = F.expr(f"cast(({parts} * (_rank - 1)) div _n + 1 as int)")
+    a = F.col("actual")
+    table = ranked.join(sizes, by).groupBy(by, decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(a == 1).alias("defaults"),
+        F.count_if(a == 0).alias("_good"),
+        F.avg("probability").alias("avg_probability"),
+    )
+    whole = Window.partitionBy(by)
+    so_far = whole.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+
+    def share(count: str) -> Column:
+        return F.try_divide(F.sum(count).over(so_far), F.sum(count).over(whole))
+
+    rate = F.col("defaults") / F.col("accounts")
+    return table.select(
+        by, "decile", "accounts", "defaults", rate.alias("default_rate"), "avg_probability",
+        F.try_divide(rate, F.sum("defaults").over(whole) / F.sum("accounts").over(whole)).alias("lift"),
+        share("defaults").alias("defaults_caught"), share("_good").alias("good_caught"),
+    ).orderBy(by, "decile")
+
+
+def compare_versions(scores: DataFrame, edges: Sequence[float]) -> DataFrame:
+    """Each pair of model versions over the accounts that both scored: AUCs, mean change, and risk labels raised or lowered.
+
+    ``scores`` has one row per account and version; ``edges`` are the cut points of the labels.
+    """
+    def side(tag: str) -> DataFrame:
+        return scores.select("id", *[F.col(c).alias(f"{name}_{tag}") for c, name in (
+            ("model_version", "version"), ("probability", "p"), ("actual", "actual"))])
+
+    both = side("a").join(side("b"), "id").filter("version_a < version_b")
+    pair = ["version_a", "version_b"]
+    level = lambda p: band(F.col(p), edges, list(range(len(edges))), "left", len(edges))
+    changes = both.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.avg(F.col("p_b") - F.col("p_a")).alias("mean_change"),
+        F.count_if(level("p_b") > level("p_a")).alias("raised"),
+        F.count_if(level("p_b") < level("p_a")).alias("lowered"),
+    )
+    sides = F.inline(F.array(*[
+        F.struct(F.lit(t).alias("side"), F.col(f"p_{t}").alias("probability"), F.col(f"actual_{t}").alias("actual")) for t in "ab"]))
+    auc = roc_auc(both.select(*pair, sides), "actual", "probability", [*pair, "side"])
+    auc = auc.groupBy(*pair).agg(*[F.max(F.when(F.col("side") == t, F.col("auc"))).alias(f"auc_{t}") for t in "ab"])
+    return changes.join(auc, pair).select(
+        *pair, "accounts", "auc_a", "auc_b", "mean_change", "raised", "lowered").orderBy(*pair)

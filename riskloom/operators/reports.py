@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.functions.ladders import band, default_rate_pct, rate_pct
 from riskloom.operators.stats import exact_quantiles
-from riskloom.schema import LABEL, PAY_STATUS
+from riskloom.schema import BILL_AMT, LABEL, PAY_STATUS
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -280,3 +280,24 @@ def factor_utilization(gold_sql: DataFrame) -> DataFrame:
     )
     return _factor(gold_sql, "Credit Utilization", bands).orderBy("value")
 
+
+
+def delinquency_migration(df: DataFrame) -> DataFrame:
+    """Moves between the repayment statuses of successive months, with their share of the status left and their balance.
+
+    Each account row has five moves; one with a missing status on either side is
+    left out.  The balance is the later month's, a missing one counting as 0.
+    """
+    months = range(1, len(PAY_STATUS))  # month 1 is the latest, so each move leads from the month after it in the list
+    move = F.inline(F.array(*[
+        F.struct(
+            F.col(PAY_STATUS[i]).alias("from_status"),
+            F.col(PAY_STATUS[i - 1]).alias("to_status"),
+            F.coalesce(fx.nan_to_null(BILL_AMT[i - 1]), F.lit(0.0)).alias("_balance"),
+        )
+        for i in months
+    ]))
+    moves = df.select(move).filter("from_status is not null and to_status is not null")
+    counts = moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("moves"), F.sum("_balance").alias("balance"))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
+    return counts.select("from_status", "to_status", "moves", share.alias("share"), "balance").orderBy("from_status", "to_status")

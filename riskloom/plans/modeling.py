@@ -88,9 +88,8 @@ def _weighted_train(split: DataFrame) -> DataFrame:
     return sampling.with_weight(train, sampling.class_weights(train))
 
 
-def baseline_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit logistic regression, random forest and boosting on train; compare on test."""
-    split = split_features(spark, folder)
+def _baseline_predictions(spark: SparkSession, folder: str, split: DataFrame) -> DataFrame:
+    """Test-row predictions of logistic regression, random forest and boosting, fitted on the train side."""
     scaled = sampling.standardize(split, MODEL_FEATURES)
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     n_train = train.count()
@@ -107,18 +106,36 @@ def baseline_model_training(spark: SparkSession, folder: str) -> DataFrame:
     models.save_model(rf, model_dir(spark, folder, "random_forest"))
     rf_pred = models.predictions(rf, test)
     gb_pred = models.predictions(gb, test)
-    write_table(gb_pred, PREDICTIONS_TABLE)
+    gb_pred = write_table(gb_pred, PREDICTIONS_TABLE)
 
-    preds = (
+    return (
         lr_pred.withColumn("model", F.lit("logistic_regression"))
         .unionByName(rf_pred.withColumn("model", F.lit("random_forest")))
         .unionByName(gb_pred.withColumn("model", F.lit("gradient_boosting")))
     )
-    scores = models.evaluate(preds, ["model"])
+
+
+def baseline_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit logistic regression, random forest and boosting on train; compare on test."""
+    scores = models.evaluate(_baseline_predictions(spark, folder, split_features(spark, folder)), ["model"])
     best = F.col("auc") == F.max("auc").over(Window.partitionBy())
     return scores.select("model", "auc", "accuracy", "f1", best.alias("is_best")).orderBy(F.desc("auc"), "model")
 
 
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The class-weighted boosting model beside the three baselines, all fitted and judged on the same rows."""
+    split = split_features(spark, folder)
+    baselines, weighted = models.fit_all([
+        lambda: _baseline_predictions(spark, folder, split),
+        lambda: models.fit_pipeline(models.weighted_boosting(), _weighted_train(split)),
+    ])
+    mine = models.predictions(weighted, split.filter("split = 'test'")).withColumn("model", F.lit("weighted_boosting"))
+    preds = models.stage(baselines.unionByName(mine))
+    scores = models.evaluate(preds, ["model"]).join(preds.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows")), "model")
+    best = F.row_number().over(Window.orderBy(F.desc("auc"), "model")) == 1  # four rows
+    return scores.select("model", "auc", "accuracy", "f1", "test_rows", best.alias("is_best")).orderBy(F.desc("auc"), "model")
+
+
 def fit_weighted(spark: SparkSession, folder: str) -> str:
     """Fit the class-weighted boosting model on the train side; save it with its scored test rows; return its path."""
     split = split_features(spark, folder)

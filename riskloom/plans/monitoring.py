@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.features import gender, nan_to_null
 from riskloom.operators import applications as apps_ops
 from riskloom.operators import layers, metrics, monitoring, stats
+from riskloom.operators.scoring import RISK_LABEL_EDGES
 from riskloom.plans.portfolio import accounts, gold_of
 from riskloom.schema import MODEL_FEATURES
 from riskloom.sources.tables import cut_lineage, read_parquet, run_timestamp, write_log, write_table
 
 PERFORMANCE_LOG = "model_performance_log"
 DRIFT_LOG = "feature_drift_log"
+MONTHLY_DRIFT_LOG = "monthly_drift_log"
 QUARANTINE_TABLE = "rejected_applications"
 
 
@@ -104,6 +106,16 @@ def disparate_impact(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.disparate_impact(fairness_by_gender(spark, folder))
 
 
+def score_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """What each score decile of a deployed model catches, for setting cut-offs."""
+    return metrics.score_gains(evaluated_scores(spark, folder))
+
+
+def challenger_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Deployed model versions against each other, on the accounts that both scored."""
+    return metrics.compare_versions(evaluated_scores(spark, folder), RISK_LABEL_EDGES)
+
+
 # Feature drift between the portfolio and incoming applications ------------------
 
 
@@ -134,6 +146,16 @@ def approx_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift_rows(spark, folder, approx=10000)
 
 
+def drift_onset(spark: SparkSession, folder: str, mode: str = "overwrite") -> DataFrame:
+    """Since when each feature of incoming applications has drifted; the monthly figures go to a log."""
+    valid, _ = apps_ops.split_valid(applications(spark, folder).filter("timestamp is not null"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / 86400).cast("int"))  # UTC
+    incoming = layers.feature_frame(valid.withColumn("month", F.trunc(day, "month")), keep=["month"])
+    monthly = monitoring.monthly_drift(portfolio_features(spark, folder), incoming, MODEL_FEATURES)
+    log = write_log(monthly.withColumn("logged_at", run_timestamp()), MONTHLY_DRIFT_LOG, mode=mode)
+    return monitoring.drift_onset(log, MODEL_FEATURES)
+
+
 def top_drift_features(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.top_drift(drift_rows(spark, folder), 10)
 

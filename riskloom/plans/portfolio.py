@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.features import PANDAS, SQL
 from riskloom.operators import ingest, layers, reports, scorecard
-from riskloom.sources.tables import read_parquet, read_raw, write_table
+from riskloom.sources.tables import read_parquet, read_raw, save_catalog_table, write_table
 
 # Names of the persisted layer tables.
 BRONZE_TABLE = "bronze_accounts"
@@ -23,6 +23,9 @@ GOLD_TABLE = "gold_account_features"
 GOLD_SQL_TABLE = "gold_account_features_sql"
 SCORES_TABLE = "risk_model_scores"
 
+# Schema of the layer tables that every session of the catalog can query.
+CATALOG_SCHEMA = "lending"
+
 
 def accounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, folder, "credit_accounts")
@@ -80,6 +83,16 @@ def risk_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(scores_of(spark, folder), SCORES_TABLE)
 
 
+def portfolio_refresh(spark: SparkSession, folder: str, schema: str = CATALOG_SCHEMA) -> DataFrame:
+    """Take in a new account export: bronze, silver and gold as catalog tables, each built from the one before.
+
+    The tables replace those of the previous export.  Returns the gold table.
+    """
+    bronze = save_catalog_table(ingest.bronze_ingest(raw_export(spark, folder)), schema, BRONZE_TABLE)
+    silver = save_catalog_table(layers.silver(bronze), schema, SILVER_TABLE)
+    return save_catalog_table(layers.gold(silver), schema, GOLD_TABLE)
+
+
 # Scorecard reports -------------------------------------------------------
 
 
@@ -182,3 +195,8 @@ def factor_months_delayed(spark: SparkSession, folder: str) -> DataFrame:
 
 def factor_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return reports.factor_utilization(gold_of(spark, folder, SQL))
+
+
+def delinquency_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll rates: how often accounts move from one repayment status to another within a month."""
+    return reports.delinquency_migration(accounts(spark, folder))

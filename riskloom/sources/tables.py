@@ -42,10 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def use_namespace(spark: SparkSession, name: str) -> None:
-    """Create the schema if missing and make it current."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}`")
-    spark.catalog.setCurrentDatabase(name)
+def save_catalog_table(df: DataFrame, schema: str, name: str) -> DataFrame:
+    """Save ``df`` as ``schema.name`` in the session's catalog, replacing the previous table, and return it read back.
+
+    The schema is created if it is missing.  Files lie under the storage root, so
+    with a catalog that outlives the session, later ones find the table by name.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    table = f"`{schema}`.`{name}`"
+    df.write.format("parquet").mode("overwrite").option("path", table_path(spark, f"{schema}/{name}")).saveAsTable(table)
+    return spark.table(table)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
