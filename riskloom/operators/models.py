@@ -179,7 +179,7 @@ def save_model(model: PipelineModel, folder: str, metadata: dict | None = None)
     path = fit_path(model, folder)
     model.write().overwrite().save(f"{path}/model")
     record = {**(metadata or {}), "model_uid": model.stages[-1].uid, "saved_at": time.time()}
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()  # driver threads have no active session
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
     return path
 
