@@ -21,18 +21,8 @@ def doubled(length: int) -> tuple[int, ...]:
     return tuple(-(-length // part) for part in (4, 2, 1))
 
 
-def joined(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The bytes of the given words with a space after each, and where each word begins there (one more than words)."""
-    size = end - begin + 1
-    at = np.append(0, np.cumsum(size))
-    source = np.repeat(begin - at[:-1], size) + np.arange(at[-1])
-    line = np.append(raw, np.uint8(32))[source]
-    line[at[1:] - 1] = 32
-    return line.tobytes(), at
-
-
 def cut(length: int, text: int):
-    """Drop the words under each listed window from column ``text``; the last column lists the windows."""
+    """Cut the words under each listed window out of column ``text``; the last column lists the windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,13 +30,18 @@ def cut(length: int, text: int):
                 begin, stop, rows = words(raw, at, not_space())
                 start, n = spans_of(batch.column(batch.num_columns - 1), first, end, rows)
                 gone = covered(len(begin), start, start + n - 1 + length)
-                line, place = joined(raw, begin[~gone], stop[~gone])
                 total = np.append(0, np.cumsum(gone))
-                left = place[rows - total[rows]]
+                inner = gone[:-1] & gone[1:]  # white space goes only between two removed words of one text
+                edges = rows[1:-1]
+                inner[edges[(edges > 0) & (edges < len(gone))] - 1] = False
+                stop[:-1][inner] = begin[1:][inner]
+                hidden = covered(len(raw), begin[gone], stop[gone])
+                left = raw[~hidden].tobytes()
+                place = at - np.append(0, np.cumsum(hidden))[at]
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(first, end - first) for c in batch.columns[:-1]),
                      pa.array(np.diff(rows)), pa.array(np.diff(total[rows])),
-                     pa.array([line[a : max(a, b - 1)] for a, b in zip(left[:-1], left[1:])], pa.binary())],
+                     pa.array([left[a:b] for a, b in zip(place[:-1], place[1:])], pa.binary())],
                     names=[*batch.schema.names[:-1], "n_words", "n_removed", "kept"])
 
     return run
@@ -61,9 +56,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     until the full length is reached or none is left.
 
     Returns the columns of ``docs`` and ``n_words``, ``n_removed`` and ``kept``
-    (the remaining words joined by one space), which replace columns of those
-    names.  A null text has no words.  A row without an id is kept whole and
-    compared with nothing; equal rows count as one document.
+    (the text without the removed passages, all else as it was), which replace
+    columns of those names.  A null text has no words.  A row without an id is
+    kept whole and compared with nothing; equal rows count as one document.
     """
     found = repeated_ranges(docs, "word", length, doubled(length), keep_first=True)
     found = found.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "ranges")
@@ -74,7 +69,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         cut(length, rows.columns.index("text")), f"{schema}, {NEW}")
 
 
+def joined_words(text: str) -> F.Column:
+    """The words of a binary column joined by one space; read as Latin-1, so that every byte survives."""
+    spaced = F.regexp_replace(F.decode(text, "ISO-8859-1"), r"[\x20\x09-\x0D]+", " ")
+    return F.encode(F.trim(spaced), "ISO-8859-1")
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 20 words that occurred earlier are removed."""
     docs = read_parquet(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(joined_words("kept"), 256).alias("kept_sha256"))

@@ -30,3 +30,11 @@ def test_empty_and_odd_rows(spark, sf001, documents):
 def test_run_reads_what_it_wrote(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001)
     assert rows.count() > 0 and all(re.search("riskloom-", f) for f in rows.inputFiles())
+
+
+def test_cut_documents_keep_their_layout(spark, sf001, documents):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = documents([(1, passage), (2, f"def f():\n    return 1\n\n{passage}\n\n\tlast  line\n")])
+    rows = {r.doc_id: r for r in corpus_pipeline.drop_repeated_passages(spark, docs, sf001).collect()}
+    assert rows[1].text == passage
+    assert rows[2].text == "def f():\n    return 1\n\n\n\n\tlast  line\n" and rows[2].n_chars == len(rows[2].text)

@@ -49,16 +49,26 @@ def check_bytes(df, rows, length):
         assert (got[d].n_bytes, got[d].n_removed, got[d].n_spans, kept) == (len(s), len(gone[d]), spans, digest), d
 
 
+def without(text, gone):
+    """A text without the listed words and the white space between two of them."""
+    at = [m.span() for m in WORD.finditer(text)]
+    hidden = {b for i in gone for b in range(at[i][0], at[i + 1][0] if i + 1 in gone else at[i][1])}
+    return bytes(c for b, c in enumerate(text) if b not in hidden)
+
+
 def check_words(df, rows, length):
-    seqs = {d: WORD.findall((t or "").encode()) for d, t in rows}
+    whole = {d: (t or "").encode() for d, t in rows}
+    seqs = {d: WORD.findall(t) for d, t in whole.items()}
     gone = covered(seqs, length, True)
     got = {r.doc_id: r for r in df.collect()}
     assert len(got) == len(seqs)
     for d, s in seqs.items():
         left = b" ".join(w for i, w in enumerate(s) if i not in gone[d])
-        kept = got[d].kept if "kept" in got[d] else None
+        if "kept" in got[d]:
+            assert got[d].kept == without(whole[d], gone[d]) and WORD.findall(got[d].kept) == left.split()
+        else:
+            assert hashlib.sha256(left).hexdigest() == got[d].kept_sha256
         assert (got[d].n_words, got[d].n_removed) == (len(s), len(gone[d])), d
-        assert left == kept if kept is not None else hashlib.sha256(left).hexdigest() == got[d].kept_sha256
 
 
 def test_bytes_against_brute_force(documents):
