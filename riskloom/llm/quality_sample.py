@@ -1,11 +1,13 @@
-"""Choosing text like a target by importance resampling over hashed n-grams."""
+"""Choosing text like a target by importance resampling over n-grams."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,44 +15,129 @@ from riskloom.llm.spans import Sums, byte_codes, not_space, texts, words
 from riskloom.llm.store import stored
 from riskloom.sources.tables import read_parquet
 
-BUCKETS = 1 << 16
+BLOCK = 1 << 24  # bytes of text whose n-grams are looked up together
 EVENLY = 64  # all texts count as if they had this many n-grams, or length alone would decide
 
 
-def hashed_grams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First and end row of a run of rows, and the bucket and row of each of their words and word pairs."""
-    for first, end, raw, at in texts(column):
-        start, stop, rows = words(raw, at, not_space())
-        row = np.repeat(np.arange(end - first), np.diff(rows))
-        sums = Sums(Sums(byte_codes(lower=True)[raw]).of(start, stop))
-        one = np.arange(len(start))
-        two = one[:-1][row[1:] == row[:-1]]
-        grams = np.concatenate([sums.of(one, one + 1), sums.of(two, two + 2)])
-        yield first, end, (grams % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([row, row[two]])
-
-
-def log_ratio(docs: DataFrame, target: DataFrame) -> np.ndarray:
-    """Per bucket the log of its share in the target texts over its share in all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
-            wanted = np.asarray(batch.column(1))
-            for first, end, bucket, row in hashed_grams(batch.column(0)):
-                total[0] += np.bincount(bucket, minlength=BUCKETS)
-                total[1] += np.bincount(bucket[wanted[first:end][row] > 0], minlength=BUCKETS)
-        used = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, *total[:, used])], names=["bucket", "every", "wanted"])
-
-    # The target grows with the corpus, so it is never broadcast; texts are shuffled once at every size.
-    marked = docs.join(target.select("doc_id", F.lit(1).alias("mark")).distinct().hint("merge"), "doc_id", "left")
-    marked = marked.select(F.col("text").cast("binary"), F.coalesce("mark", F.lit(0)).alias("mark"))
-    rows = marked.mapInArrow(count, "bucket long, every long, wanted long").groupBy("bucket").agg(F.sum("every"), F.sum("wanted"))
-    shares = np.ones((2, BUCKETS))
-    for bucket, every, wanted in rows.collect():  # one row per bucket at most
-        shares[:, bucket] += every, wanted
-    every, wanted = np.log(shares / shares.sum(axis=1, keepdims=True))
-    return wanted - every
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block and batch with the compressed ids and texts, since texts make up most of what is moved."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
+    for batch in batches:
+        block = batch.column(0).to_numpy()
+        order = np.argsort(block, kind="stable")
+        found, first = np.unique(block[order], return_index=True)
+        parts = []
+        for rows in np.split(order, first[1:]):
+            sink = pa.BufferOutputStream()
+            part = batch.select([1, 2]).take(pa.array(rows))
+            with pa.ipc.new_stream(sink, part.schema, options=options) as out:
+                out.write_batch(part)
+            parts.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(parts, pa.binary())], names=["block", "packed"])
+
+
+def unpack(table: pa.Table) -> list[pa.RecordBatch]:
+    """The batches of ids and texts that :func:`pack` made."""
+    return [batch for part in table["packed"] for batch in pa.ipc.open_stream(part.as_buffer())]
+
+
+def grams_of(batches: list[pa.RecordBatch], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words and word pairs in order, and for each occurrence its place among them and its row.
+
+    The upper half of an n-gram's number is its part, the lower half its hash there.
+    """
+    grams, owners, before = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], 0
+    for batch in batches:
+        for first, end, raw, at in texts(batch.column(1)):
+            start, stop, rows = words(raw, at, not_space())
+            row = np.repeat(np.arange(before + first, before + end, dtype=np.int32), np.diff(rows))
+            sums = Sums(Sums(byte_codes(lower=True)[raw]).of(start, stop))
+            one = np.arange(len(start))
+            two = one[:-1][row[1:] == row[:-1]]
+            grams += [sums.of(one, one + 1) % np.uint64(parts << 32), sums.of(two, two + 2) % np.uint64(parts << 32)]
+            owners += [row, row[two]]
+        before += len(batch)
+    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
+    return distinct, place, np.concatenate(owners)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Compressed values; of whole numbers all lowest bytes come first, since the high ones are mostly zero."""
+    if values.dtype.kind != "f":
+        values = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def spread(data: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` values that :func:`squeezed` packed."""
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
+    return (raw if np.dtype(kind).kind == "f" else raw.reshape(size, n).T.copy()).view(kind).ravel()
+
+
+def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``doc_id``, ``grams`` (words and word pairs) and ``total``, the sum of log((target count + 1) / (count + 1)) over them.
+
+    Every distinct n-gram has its own counts, however many there are, so no
+    process holds them all.  Texts form blocks; a block sends each of its distinct
+    n-grams once to the part that counts it, and gets the ratios back in the same
+    order.  The sums of ``every`` and ``wanted`` are the totals of the smoothed counts.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(64, size // BLOCK)
+
+    def block(key: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("block")
+
+    def ask(rows: pa.Table, marks: pa.Table) -> pa.Table:
+        batches = unpack(rows)
+        distinct, place, row = grams_of(batches, parts)
+        marked = [np.asarray(pc.is_in(b.column(0), value_set=marks["doc_id"].combine_chunks(), skip_nulls=True)) for b in batches]
+        every = np.bincount(place, minlength=len(distinct))
+        wanted = np.bincount(place[np.concatenate([np.empty(0, bool), *marked])[row]], minlength=len(distinct))
+        part, first = np.unique((distinct >> np.uint64(32)).astype(np.int32), return_index=True)
+        spans = list(zip(first, np.append(first[1:], len(distinct))))
+        own = rows["block"][0].as_py() if len(rows) else 0
+        return pa.table({
+            "part": part, "block": pa.array([own] * len(part), pa.int32()), "n": pa.array([b - a for a, b in spans], pa.int64()),
+            "keys": pa.array([squeezed(np.diff(distinct[a:b].astype(np.uint32), prepend=np.uint32(0))) for a, b in spans], pa.binary()),
+            "every": pa.array([squeezed(every[a:b]) for a, b in spans], pa.binary()),
+            "wanted": pa.array([squeezed(wanted[a:b]) for a, b in spans], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = asked["n"].to_pylist()
+        keys = np.concatenate([np.cumsum(spread(k.as_py(), n, np.uint32), dtype=np.uint32) for k, n in zip(asked["keys"], sizes)])
+        distinct, place = np.unique(keys, return_inverse=True)
+        every, wanted = (1 + np.bincount(place, np.concatenate([spread(c.as_py(), n, np.int64) for c, n in zip(asked[name], sizes)]))
+                         for name in ("every", "wanted"))
+        ratio = np.log(wanted / every).astype(np.float32)[place]
+        first = np.arange(len(sizes)) == 0  # the totals of a part go with one of its answers
+        return pa.table({
+            "block": asked["block"], "part": asked["part"], "n": asked["n"],
+            "ratios": pa.array([squeezed(r) for r in np.split(ratio, np.cumsum(sizes)[:-1])], pa.binary()),
+            "every": first * every.sum(), "wanted": first * wanted.sum()})
+
+    def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        batches = unpack(rows)
+        _, place, row = grams_of(batches, parts)
+        answers = answers.sort_by("part")
+        found = (spread(r.as_py(), n.as_py(), np.float32) for r, n in zip(answers["ratios"], answers["n"]))
+        ratio = np.concatenate([np.empty(0, np.float32), *found])
+        ids = pa.chunked_array([b.column(0) for b in batches], pa.int64())
+        first = np.arange(len(ids)) == 0
+        return pa.table({
+            "doc_id": ids, "grams": np.bincount(row, minlength=len(ids)), "total": np.bincount(row, ratio[place], minlength=len(ids)).astype(float),
+            "every": first * float(np.sum(answers["every"])), "wanted": first * float(np.sum(answers["wanted"]))})
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    # rows without an id are dealt by text, so that they do not make one block
+    rows = rows.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "text").mapInArrow(pack, "block int, packed binary")
+    marks = target.select(F.col("doc_id").cast("long")).filter("doc_id is not null").distinct().select(block(F.col("doc_id")), "doc_id")
+    asked = rows.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(
+        ask, "part int, block int, n long, keys binary, every binary, wanted binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, n long, ratios binary, every double, wanted double")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        weigh, "doc_id long, grams long, total double, every double, wanted double")
 
 
 def largest_from(rows: DataFrame, column: str, k: int) -> int:
@@ -78,20 +165,12 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.8, seed: int =
     ``sum`` and ``kept`` for every row.  Texts without words weigh as if average;
     rows with equal ids are drawn together.
     """
-    docs = docs.select("doc_id", "text")
-    ratio = docs.sparkSession.sparkContext.broadcast(log_ratio(docs, target))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, bucket, row in hashed_grams(batch.column(1)):
-                total = np.bincount(row, ratio.value[bucket], minlength=end - first)
-                mean = total / np.maximum(1, np.bincount(row, minlength=end - first))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(EVENLY * mean)],
-                                                 names=["doc_id", "log_weight"])
-
-    weighed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(weigh, "doc_id long, log_weight double")
+    weighed = stored(log_ratios(docs, target))
+    every, wanted = weighed.agg(F.sum("every"), F.sum("wanted")).first()
+    mean = F.col("total") / F.col("grams") + math.log((every or 1) / (wanted or 1))
     even = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / 2**53
-    weighed = stored(weighed.withColumn("sum", F.col("log_weight") - F.log(-F.log(even))))
+    weighed = weighed.select("doc_id", F.when(F.col("grams") > 0, EVENLY * mean).otherwise(0.0).alias("log_weight"))
+    weighed = weighed.withColumn("sum", F.col("log_weight") - F.log(-F.log(even)))
     ranked = weighed.select(F.floor(F.col("sum") * 2**32).alias("rank"))
     k = round(share * ranked.count())
     least = largest_from(ranked, "rank", k) if k else 2**63 - 1

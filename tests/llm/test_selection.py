@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -117,6 +118,23 @@ def test_resampling_prefers_the_target(spark, sf01):
     assert good[1] > good[0] + 0.3
 
 
+def test_every_ngram_has_its_own_weight(spark, sf001, corpus):
+    good = spark.read.parquet(f"{sf001}/labels.parquet").filter("quality = 1")
+    wanted, every, grams = Counter(), Counter(), {}
+    ids = {r.doc_id for r in good.collect()}
+    for r in corpus.collect():
+        words = re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode().lower())
+        grams[r.doc_id] = [*words, *zip(words, words[1:])]
+        every.update(grams[r.doc_id])
+        wanted.update(grams[r.doc_id] if r.doc_id in ids else [])
+    shift = np.log((every.total() + len(every)) / (wanted.total() + len(every)))
+    rows = resample(corpus, good).collect()
+    assert len(every) > 1 << 16 and len(rows) == len(grams)
+    for r in rows:
+        mean = np.mean([np.log((wanted[g] + 1) / (every[g] + 1)) + shift for g in grams[r.doc_id]] or [0])
+        assert r.log_weight == pytest.approx(64 * mean, abs=1e-3)
+
+
 def test_resampling_odd_rows(documents):
     docs = documents([(1, "a b"), (2, None), (3, ""), (4, "a b"), (4, "a b"), (None, "c")])
     rows = resample(docs, docs.filter("doc_id = 1"), 0.5).collect()
