@@ -39,9 +39,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents without ten consecutive words of a benchmark item."""
-    hits = contamination(docs, read_parquet(spark, folder, "benchmark")).filter("n_hit > 0").select(F.col("doc_id").alias("_id"))
-    return docs.join(hits, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Keep documents without ten consecutive words of a benchmark item; ids may be missing or shared."""
+    key = F.xxhash64("text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), read_parquet(spark, folder, "benchmark"))
+    return docs.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")), key == F.col("_key"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: fl
         F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
+                whole: bool = False) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
     Sources, ordered by name with null last, weigh ``weights`` in turn.  Every
@@ -45,9 +46,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     the exact word that uses it up; reruns agree.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    and ``taken`` (words, repeats counted) for every row.  Null texts have no words.
+    and ``taken`` (words, repeats counted) for every row, and with ``whole`` the
+    input row as ``row``.  Null texts have no words.  Rows that share an id, or have
+    none, are taken each by itself.
     """
-    sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    row = [F.struct("*").alias("row")] if whole else []
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    sized = stored(docs.select("doc_id", "source", size, *row))
     sized = sized.withColumn("place", F.xxhash64("doc_id", "size"))
     sized = sized.withColumn("slice", F.pmod(F.shiftright("place", 52), F.lit(SLICES)))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
@@ -58,12 +63,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     budgets = budgets.withColumnRenamed("source", "_source")
     rows = sized.join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slice") == F.col("_slice"))).drop("_source")
     rows = rows.join(budgets, F.col("source").eqNullSafe(F.col("_source")))
-    inside = Window.partitionBy("source", "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    same = [F.xxhash64("row.text")] if whole else []  # texts of one id and size keep their order
+    inside = Window.partitionBy("source", "slice").orderBy("place", "doc_id", *same).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("offset") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.round(F.col("target")) - epochs * F.col("source_size") - before
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
+                       *(["row"] if whole else []))
 
 
 def first_words(text: F.Column, count: F.Column) -> F.Column:
@@ -77,13 +84,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Keeps all columns of ``docs`` and adds ``epoch`` (from 0).  Takes the options
     of :func:`mix_sources`.
     """
-    plan = mix_sources(docs, **options).filter("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken").dropDuplicates(["_id"])
-    rows = docs.drop("epoch").join(plan.select("_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")),
-                                   F.col("doc_id").eqNullSafe(F.col("_id")))
+    plan = mix_sources(docs.drop("epoch"), whole=True, **options).filter("taken > 0")
+    rows = plan.select("row.*", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     rows = rows.withColumn("epoch", F.explode(F.expr("sequence(0, cast(ceil(_taken / _size) as int) - 1)")))
     left = F.col("_taken") - F.col("epoch") * F.col("_size")
     text = F.when(left < F.col("_size"), first_words(F.col("text"), left)).otherwise(F.col("text"))
-    return rows.withColumn("text", text).drop("_id", "_size", "_taken")
+    return rows.withColumn("text", text).drop("_size", "_taken")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

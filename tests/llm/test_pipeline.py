@@ -38,3 +38,9 @@ def test_cut_documents_keep_their_layout(spark, sf001, documents):
     rows = {r.doc_id: r for r in corpus_pipeline.drop_repeated_passages(spark, docs, sf001).collect()}
     assert rows[1].text == passage
     assert rows[2].text == "def f():\n    return 1\n\n\n\n\tlast  line\n" and rows[2].n_chars == len(rows[2].text)
+
+
+def test_leaks_are_found_without_ids(spark, sf001, documents):
+    leak = max((r.text or "" for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()), key=len)
+    docs = documents([(None, f"so {leak}"), (None, "no leak"), (7, leak), (7, "none here")])
+    assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()} == {"no leak", "none here"}

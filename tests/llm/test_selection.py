@@ -90,6 +90,15 @@ def test_mixed_rows_repeat_and_are_cut(documents):
     assert mixed_documents(docs.limit(0)).count() == mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_with_missing_or_shared_ids_are_mixed_one_by_one(documents):
+    texts = [" ".join(f"{i}.{j}" for j in range(5 + 7 * i)) for i in range(40)]
+    docs = documents([(None if i % 2 else 5, t, "ab"[i // 20]) for i, t in enumerate(texts)])
+    budgets = {r.source: round(r.target) for r in mix_sources(docs).collect()}
+    rows = mixed_documents(docs).toPandas()
+    assert rows.text.str.split().map(len).groupby(rows.source).sum().to_dict() == budgets
+    assert (~rows.text.isin(texts)).sum() <= 2  # only the row at the end of each budget is cut
+
+
 def test_toxicity_on_held_out_labels(spark, sf01):
     rows = document_toxicity(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").toPandas()
     held = rows[rows.held_out]
