@@ -1,4 +1,4 @@
-"""Removal of word passages that already occurred earlier in a corpus (level-wise doubling)."""
+"""Removal of word passages that already occurred earlier in a corpus."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ NEW = "n_words long, n_removed long, kept binary"
 
 
 def doubled(length: int) -> tuple[int, ...]:
-    """Window lengths from a quarter of ``length`` up to it, each twice the one before."""
+    """Anchor lengths from a quarter of ``length`` up to it, each twice the one before."""
     return tuple(-(-length // part) for part in (4, 2, 1))
 
 
@@ -51,9 +51,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """Drop every word covered by a window of ``length`` words whose sequence also starts earlier.
 
     Earlier means a smaller doc_id, or an earlier place in the same document, so
-    the first occurrence stays.  Windows of a quarter of the length are searched
-    first; only those that repeat are extended to twice that length, and again,
-    until the full length is reached or none is left.
+    the first occurrence stays.  Windows are first
+    grouped by an anchor of a quarter of their length; those that this leaves
+    undecided get an anchor twice as long, and again, up to the whole window.
 
     Returns the columns of ``docs`` and ``n_words``, ``n_removed`` and ``kept``
     (the text without the removed passages, all else as it was), which replace
