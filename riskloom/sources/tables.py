@@ -20,6 +20,7 @@ STORAGE_KEY = "spark.riskloom.storage.dir"
 
 
 def storage_root(spark: SparkSession) -> str:
+    """Where layers, models and sinks are kept; on a cluster, all executors must share this folder."""
     root = spark.conf.get(STORAGE_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -31,14 +32,10 @@ def table_path(spark: SparkSession, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Where the session leaves it unset, a ``checkpoints`` folder under the
-    storage root is set and used, so checkpoints land on the same shared
-    storage as the layers.
+    Where the session leaves it unset, this is a ``checkpoints`` folder under the
+    storage root, so checkpoints land on the same shared storage as the layers.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = f"{storage_root(spark)}/checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{storage_root(spark)}/checkpoints"
     return root.rstrip("/")
 
 

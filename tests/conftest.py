@@ -44,8 +44,6 @@ def spark(scratch):
         .config("spark.riskloom.storage.dir", f"{scratch}/store")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.conf.set("spark.riskloom.storage.dir", f"{scratch}/store")
     session.sparkContext.setLogLevel("ERROR")
     yield session
