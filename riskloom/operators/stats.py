@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.sources.tables import cut_lineage
 
 # Sub-buckets per power of two when slicing a numeric or time column.
 MANTISSA_BUCKETS = 256
@@ -234,3 +235,23 @@ def sequence_number(
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_slice", "_offset", "_local"
     )
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], name: str = "row_number", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order``, spread evenly over tasks whatever their values are.
+
+    Rows are dealt to ranges of ``order`` whose limits Spark samples from the
+    data, so even rows that tie in the first column part at a later one.  Each
+    range is sorted once and stored with its positions; the counts of the ranges
+    before it, one per task, make them positions in the whole table.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_ranges = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = cut_lineage(sorted_ranges.withColumn("_at", F.monotonically_increasing_id()))
+    # the id holds the range in its upper bits and the position there in the lower 33
+    counts = placed.groupBy(F.shiftright("_at", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    found = placed.withColumn("_range", F.shiftright("_at", 33)).join(F.broadcast(offsets), "_range")
+    position = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return found.withColumn(name, position).drop("_range", "_before", "_at")
