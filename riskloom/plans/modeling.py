@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import explain, layers, models, sampling
+from riskloom.operators.boosting import Fit, held_out_scores
 from riskloom.operators.stats import roc_auc, sequence_number
 from riskloom.plans.portfolio import accounts
 from riskloom.schema import LABEL, MODEL_FEATURES
@@ -214,7 +215,6 @@ def boosting_grid_search(
     spark: SparkSession,
     folder: str,
     folds: int = 3,
-    workers: int = 9,
     depths: Sequence[int] = tuple(GRID_DEPTHS),
     rates: Sequence[float] = tuple(GRID_RATES),
     trees: Sequence[int] = tuple(GRID_TREES),
@@ -222,29 +222,20 @@ def boosting_grid_search(
     """Three-fold cross-validated AUC of each boosting grid point on the training rows.
 
     Folds are stratified by label (seeded hash).  One fit with the most trees
-    serves every tree count, as its first trees are the shorter fit.  Fits are
-    independent and run concurrently, the deepest first; each held-out fold is
-    scored with the exact AUC.
+    serves every tree count, as its first trees are the shorter fit.  All fits
+    run at once (:mod:`riskloom.operators.boosting`); each held-out fold is scored
+    with the exact AUC.
     """
     split = split_features(spark, folder)
     train = split.filter("split = 'train'").drop("split", "row_number")
-    data = models.stage(sampling.stratified_folds(train, folds, LABEL, SEED))
-
-    def evaluate(depth: int, rate: float, fold: int) -> list[tuple]:
-        est = models.boosting(maxDepth=depth, stepSize=rate, maxIter=max(trees))
-        model = models.fit_pipeline(est, data.filter(F.col("fold") != fold))
-        held_out = data.filter(F.col("fold") == fold)
-        scored = {n: models.predictions(models.first_trees(model, n), held_out, keep=()) for n in trees}
-        return [(depth, rate, n, fold, roc_auc(p, "actual", "probability").first()["auc"]) for n, p in scored.items()]
-
-    fits = [(d, r, f) for d in sorted(depths, reverse=True) for r in rates for f in range(1, folds + 1)]
-    results = sum(models.fit_all([lambda fit=fit: evaluate(*fit) for fit in fits], workers=workers), [])
-    scores = spark.createDataFrame(
-        results, "max_depth int, learning_rate double, trees int, fold int, auc double"
-    )
-    grid = scores.groupBy("max_depth", "learning_rate", "trees").agg(F.avg("auc").alias("mean_auc"))
-    order = Window.orderBy(F.desc("mean_auc"), "max_depth", "learning_rate", "trees")
-    return grid.withColumn("is_best", F.row_number().over(order) == 1).orderBy("max_depth", "learning_rate", "trees")
+    data = sampling.stratified_folds(train, folds, LABEL, SEED)
+    fits = [Fit(d, r, f) for d in sorted(depths, reverse=True) for r in rates for f in range(1, folds + 1)]
+    scores = models.stage(held_out_scores(data, MODEL_FEATURES, LABEL, "fold", fits, trees))
+    names = F.broadcast(spark.createDataFrame([(i, *f) for i, f in enumerate(fits)], "fit int, max_depth int, learning_rate double, fold int"))
+    point = ["max_depth", "learning_rate", "trees"]
+    grid = roc_auc(scores, "actual", "probability", ["fit", "trees"]).join(names, "fit").groupBy(*point).agg(F.avg("auc").alias("mean_auc"))
+    order = Window.orderBy(F.desc("mean_auc"), *point)  # one row per grid point
+    return grid.withColumn("is_best", F.row_number().over(order) == 1).orderBy(*point)
 
 
 def forest_feature_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
