@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.store import stored
 from riskloom.operators.stats import numbered
 from riskloom.sources.tables import read_parquet
 
@@ -138,7 +139,8 @@ def draw_like(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     by itself; all rows without an id count as one id, after the others.
     """
     gain = gains(bucket_counts(docs), bucket_counts(target))
-    scored = weights(docs, gain).withColumn("score", F.col("weight") + gumbel(F.col("doc_id"), seed))
+    # stored, since ranking reads the scores twice: for a sample and for itself
+    scored = stored(weights(docs, gain)).withColumn("score", F.col("weight") + gumbel(F.col("doc_id"), seed))
     scored = scored.withColumn("_short", F.col("n_words") < least_words)
     ranked = numbered(scored, ["_short", F.desc("score"), F.asc_nulls_last("doc_id")], name="rank")
     drawn = F.floor(F.count_if(~F.col("_short")) * percent / 100)
