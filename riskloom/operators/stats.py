@@ -93,38 +93,72 @@ def running_total(
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_slice", "_offset", "_local")
 
 
+# Rank error, as one over this number, of the sketch that says where a quantile must lie.
+SKETCH = 1000
+
+
+def counted_near_quantiles(long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Counts per group of each value near a quantile, and of all values between two quantiles together.
+
+    A sketch brackets each quantile within a few thousandths of the rows, so
+    that only these values are told apart.  Rows have ``keys``, ``value``, ``_cnt`` and
+    ``_between``; one that stands for the values between two brackets carries the
+    bracket's end before them (none before the first bracket).
+    """
+    margin = 3 / SKETCH  # the sketch's error on either side, and room for the neighbour in rank
+    low, high = F.min(value), F.max(value)
+    few = F.count(value) < 10 * SKETCH  # ranks are coarser than the margin there, so one bracket holds all
+    places = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    limits = long_df.groupBy(*keys).agg(
+        F.percentile_approx(value, places, SKETCH).alias("_at"), low.alias("_min"), high.alias("_max"), few.alias("_few"))
+
+    def limit(i: int) -> Column:
+        outer = F.when(F.col("_few"), F.col("_max" if i % 2 else "_min")).otherwise(F.col("_at")[i])
+        return F.col("_min") if places[i] == 0 else F.col("_max") if places[i] == 1 else outer
+
+    limits = limits.select(*keys, *[limit(i).alias(f"_limit{i}") for i in range(len(places))])
+    v, ends = F.col(value), [F.col(f"_limit{i}") for i in range(len(places))]
+    near = F.lit(False)
+    for start, end in zip(ends[::2], ends[1::2]):
+        near = near | v.between(start, end)
+    before = F.coalesce(*[F.when(v > end, end) for end in ends[:0:-2]])  # the last bracket that ends below the value
+    # one row per group, so this broadcast is bounded by the number of groups
+    placed = long_df.filter(v.isNotNull()).join(F.broadcast(limits), list(keys))
+    return placed.select(*keys, F.when(near, v).otherwise(before).alias(value), (~near).alias("_between")).groupBy(
+        *keys, value, "_between").agg(F.count(F.lit(1)).alias("_cnt"))
+
+
 def exact_quantiles(
     long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]
 ) -> DataFrame:
     """Quantiles per group by linear interpolation at ``p x (n - 1)`` (NumPy's default).
 
-    ``long_df`` holds one value per row; NULLs are skipped.  Returns ``keys``
-    plus one column ``q{i}`` per probability (NULL for an empty group).  Values
-    are counted per distinct value, ranked by a running count over a
-    range-partitioned sort, and only the order statistics needed are kept.
+    ``long_df`` holds one value per row; NULLs are skipped, and NaN must be NULL.
+    ``probs`` ascend.  Returns ``keys`` plus one column ``q{i}`` per probability.  Only
+    values that a sketch places near a quantile are counted one by one
+    (:func:`counted_near_quantiles`), so the shuffle moves a few hundredths of them;
+    running counts then give exact ranks.
     """
     keys = list(keys)
-    counts = (
-        long_df.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    ranked = running_total(counts, [value], "_cnt", keys, name="_cum")
+    counts = cut_lineage(counted_near_quantiles(long_df, keys, value, probs))
+    ranked = running_total(counts, [value, "_between"], "_cnt", keys, name="_cum")
     sizes = counts.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
     spans = ranked.join(sizes, keys).select(
         *keys,
         F.col(value).alias("_v"),
+        "_between",
         (F.col("_cum") - F.col("_cnt")).alias("_first"),
         (F.col("_cum") - 1).alias("_last"),
         "_n",
     )
     aggs = []
+    found = F.when(~F.col("_between"), F.col("_v")).otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")))
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
-            F.max(F.when((F.col("_first") <= lo) & (lo <= F.col("_last")), F.col("_v"))).alias(f"_lo{i}"),
-            F.max(F.when((F.col("_first") <= hi) & (hi <= F.col("_last")), F.col("_v"))).alias(f"_hi{i}"),
+            F.max(F.when((F.col("_first") <= lo) & (lo <= F.col("_last")), found)).alias(f"_lo{i}"),
+            F.max(F.when((F.col("_first") <= hi) & (hi <= F.col("_last")), found)).alias(f"_hi{i}"),
             F.max(pos - lo).alias(f"_fr{i}"),
         ]
     picked = spans.groupBy(*keys).agg(*aggs)

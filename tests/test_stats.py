@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import monitoring, sampling
+from riskloom.operators import stats
 from riskloom.operators.stats import exact_quantiles, roc_auc, sequence_number
 
 
@@ -49,6 +50,27 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[k] == pytest.approx(list(np.percentile(arr, [p * 100 for p in probs])), abs=1e-12)
 
 
+@pytest.mark.parametrize("sketch", [20, 200])
+def test_exact_quantiles_tell_only_near_values_apart(spark, monkeypatch, sketch):
+    monkeypatch.setattr(stats, "SKETCH", sketch)
+    rng = np.random.default_rng(4)
+    vals = {"spread": rng.normal(size=5000), "tied": np.append(np.zeros(3000), rng.integers(-9, 9, 2000)).astype(float), "few": np.arange(7.0)}
+    df = spark.createDataFrame([(k, float(v)) for k, arr in vals.items() for v in arr], "k string, v double").repartition(6)
+    probs = [0.0, 0.25, 0.5, 1.0]
+    got = {r["k"]: [r[f"q{i}"] for i in range(4)] for r in exact_quantiles(df, ["k"], "v", probs).collect()}
+    for k, arr in vals.items():
+        assert got[k] == pytest.approx(list(np.quantile(arr, probs)), abs=1e-12)
+    counted = stats.counted_near_quantiles(df.filter("k = 'spread'"), ["k"], "v", [0.5]).agg(F.count("*"), F.sum("_cnt")).first()
+    assert counted[0] < 5000 * 8 / sketch + 3 and counted[1] == 5000
+
+
+def test_rows_numbered_in_order_whatever_ties(spark):
+    df = spark.range(3000).select("id", (F.col("id") % 2).alias("v"))
+    got = stats.numbered(df.repartition(5), [F.desc("v"), "id"], partitions=7).orderBy("row_number").collect()
+    assert [r["id"] for r in got] == [*range(1, 3000, 2), *range(0, 3000, 2)]
+    assert [r["row_number"] for r in got] == list(range(1, 3001))
+
+
 # Ten values give ten bins of one value each.  Every count has 0.001 added before it is divided by the rows.
 TENS = [10.0 * i for i in range(1, 11)]
 SHIFTED = 0.9 * math.log(1.0001 / 0.1001) + 9 * 0.1 * math.log(0.1001 / 0.0001)  # all ten in the first bin
