@@ -62,17 +62,29 @@ def grams_of(batches: list[pa.RecordBatch], parts: int) -> tuple[np.ndarray, np.
 
 
 def squeezed(values: np.ndarray) -> bytes:
-    """Compressed values; of whole numbers all lowest bytes come first, since the high ones are mostly zero."""
-    if values.dtype.kind != "f":
-        values = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compressed whole numbers; all lowest bytes come first, since the high ones are mostly zero."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def spread(data: bytes, n: int, kind: type) -> np.ndarray:
-    """The ``n`` values that :func:`squeezed` packed."""
-    size = np.dtype(kind).itemsize
-    raw = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
-    return (raw if np.dtype(kind).kind == "f" else raw.reshape(size, n).T.copy()).view(kind).ravel()
+def spread(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers of 32 bits that :func:`squeezed` packed."""
+    raw = np.frombuffer(pa.decompress(data, n * 4, "zstd", asbytes=True), np.uint8)
+    return raw.reshape(4, n).T.copy().view(np.uint32).ravel()
+
+
+def listed(values: np.ndarray) -> bytes:
+    """Compressed values of 64 bits of which few differ: each distinct one, commonest first, and every value's place there."""
+    distinct, place, times = np.unique(values, return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    return np.uint32(len(order)).tobytes() + distinct[order].tobytes() + squeezed(rank[place])
+
+
+def unlisted(data: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` values that :func:`listed` packed."""
+    end = 4 + 8 * int(np.frombuffer(data, np.uint32, 1)[0])
+    return np.frombuffer(data[4:end], kind)[spread(data[end:], n)]
 
 
 def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -95,34 +107,34 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
         marked = [np.asarray(pc.is_in(b.column(0), value_set=marks["doc_id"].combine_chunks(), skip_nulls=True)) for b in batches]
         every = np.bincount(place, minlength=len(distinct))
         wanted = np.bincount(place[np.concatenate([np.empty(0, bool), *marked])[row]], minlength=len(distinct))
+        counts = every << 32 | wanted
         part, first = np.unique((distinct >> np.uint64(32)).astype(np.int32), return_index=True)
         spans = list(zip(first, np.append(first[1:], len(distinct))))
         own = rows["block"][0].as_py() if len(rows) else 0
         return pa.table({
             "part": part, "block": pa.array([own] * len(part), pa.int32()), "n": pa.array([b - a for a, b in spans], pa.int64()),
             "keys": pa.array([squeezed(np.diff(distinct[a:b].astype(np.uint32), prepend=np.uint32(0))) for a, b in spans], pa.binary()),
-            "every": pa.array([squeezed(every[a:b]) for a, b in spans], pa.binary()),
-            "wanted": pa.array([squeezed(wanted[a:b]) for a, b in spans], pa.binary())})
+            "counts": pa.array([listed(counts[a:b]) for a, b in spans], pa.binary())})
 
     def answer(asked: pa.Table) -> pa.Table:
         sizes = asked["n"].to_pylist()
-        keys = np.concatenate([np.cumsum(spread(k.as_py(), n, np.uint32), dtype=np.uint32) for k, n in zip(asked["keys"], sizes)])
+        keys = np.concatenate([np.cumsum(spread(k.as_py(), n), dtype=np.uint32) for k, n in zip(asked["keys"], sizes)])
         distinct, place = np.unique(keys, return_inverse=True)
-        every, wanted = (1 + np.bincount(place, np.concatenate([spread(c.as_py(), n, np.int64) for c, n in zip(asked[name], sizes)]))
-                         for name in ("every", "wanted"))
-        ratio = np.log(wanted / every).astype(np.float32)[place]
+        counts = np.concatenate([unlisted(c.as_py(), n, np.int64) for c, n in zip(asked["counts"], sizes)])
+        every, wanted = (1 + np.bincount(place, own) for own in (counts >> 32, counts & 0xFFFFFFFF))
+        ratio = np.log(wanted / every)[place]
         first = np.arange(len(sizes)) == 0  # the totals of a part go with one of its answers
         return pa.table({
             "block": asked["block"], "part": asked["part"], "n": asked["n"],
-            "ratios": pa.array([squeezed(r) for r in np.split(ratio, np.cumsum(sizes)[:-1])], pa.binary()),
+            "ratios": pa.array([listed(r) for r in np.split(ratio, np.cumsum(sizes)[:-1])], pa.binary()),
             "every": first * every.sum(), "wanted": first * wanted.sum()})
 
     def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
         batches = unpack(rows)
         _, place, row = grams_of(batches, parts)
         answers = answers.sort_by("part")
-        found = (spread(r.as_py(), n.as_py(), np.float32) for r, n in zip(answers["ratios"], answers["n"]))
-        ratio = np.concatenate([np.empty(0, np.float32), *found])
+        found = (unlisted(r.as_py(), n.as_py(), np.float64) for r, n in zip(answers["ratios"], answers["n"]))
+        ratio = np.concatenate([np.empty(0), *found])
         ids = pa.chunked_array([b.column(0) for b in batches], pa.int64())
         first = np.arange(len(ids)) == 0
         return pa.table({
@@ -134,7 +146,7 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
     rows = rows.select(block(F.coalesce("doc_id", F.xxhash64("text"))), "doc_id", "text").mapInArrow(pack, "block int, packed binary")
     marks = target.select(F.col("doc_id").cast("long")).filter("doc_id is not null").distinct().select(block(F.col("doc_id")), "doc_id")
     asked = rows.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(
-        ask, "part int, block int, n long, keys binary, every binary, wanted binary")
+        ask, "part int, block int, n long, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, n long, ratios binary, every double, wanted double")
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         weigh, "doc_id long, grams long, total double, every double, wanted double")
