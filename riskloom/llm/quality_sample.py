@@ -16,12 +16,13 @@ from riskloom.llm.store import stored
 from riskloom.sources.tables import read_parquet
 
 BLOCK = 1 << 24  # bytes of text whose n-grams are looked up together
+LEVEL = 18  # of compression; the texts are most of what is moved, and time is not short
 EVENLY = 64  # all texts count as if they had this many n-grams, or length alone would decide
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block and batch with the compressed ids and texts, since texts make up most of what is moved."""
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", LEVEL))
     for batch in batches:
         block = batch.column(0).to_numpy()
         order = np.argsort(block, kind="stable")
@@ -62,18 +63,24 @@ def grams_of(batches: list[pa.RecordBatch], parts: int) -> tuple[np.ndarray, np.
 
 
 def squeezed(values: np.ndarray) -> bytes:
-    """Compressed whole numbers; all lowest bytes come first, since the high ones are mostly zero."""
-    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+    """Compressed numbers of 32 bits.
+
+    All lowest bytes come first, and so on.  Each kind is compressed by itself,
+    since the low bytes are random and the high ones mostly zero.
+    """
+    planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T]
+    return np.array([len(p) for p in planes], np.uint32).tobytes() + b"".join(planes)
 
 
 def spread(data: bytes, n: int) -> np.ndarray:
-    """The ``n`` numbers of 32 bits that :func:`squeezed` packed."""
-    raw = np.frombuffer(pa.decompress(data, n * 4, "zstd", asbytes=True), np.uint8)
-    return raw.reshape(4, n).T.copy().view(np.uint32).ravel()
+    """The ``n`` numbers that :func:`squeezed` packed."""
+    ends = 16 + np.append(0, np.cumsum(np.frombuffer(data, np.uint32, 4), dtype=np.int64))
+    planes = [np.frombuffer(pa.decompress(data[a:b], n, "zstd", asbytes=True), np.uint8) for a, b in zip(ends, ends[1:])]
+    return np.stack(planes, axis=1).view(np.uint32).ravel()
 
 
 def listed(values: np.ndarray) -> bytes:
-    """Compressed values of 64 bits of which few differ: each distinct one, commonest first, and every value's place there."""
+    """Compressed values of which few differ: each distinct one, commonest first, and every value's place there."""
     distinct, place, times = np.unique(values, return_inverse=True, return_counts=True)
     order = np.argsort(-times, kind="stable")
     rank = np.empty(len(order), np.uint32)
@@ -83,7 +90,7 @@ def listed(values: np.ndarray) -> bytes:
 
 def unlisted(data: bytes, n: int, kind: type) -> np.ndarray:
     """The ``n`` values that :func:`listed` packed."""
-    end = 4 + 8 * int(np.frombuffer(data, np.uint32, 1)[0])
+    end = 4 + np.dtype(kind).itemsize * int(np.frombuffer(data, np.uint32, 1)[0])
     return np.frombuffer(data[4:end], kind)[spread(data[end:], n)]
 
 
@@ -122,7 +129,7 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
         distinct, place = np.unique(keys, return_inverse=True)
         counts = np.concatenate([unlisted(c.as_py(), n, np.int64) for c, n in zip(asked["counts"], sizes)])
         every, wanted = (1 + np.bincount(place, own) for own in (counts >> 32, counts & 0xFFFFFFFF))
-        ratio = np.log(wanted / every)[place]
+        ratio = np.log(wanted / every).astype(np.float32)[place]
         first = np.arange(len(sizes)) == 0  # the totals of a part go with one of its answers
         return pa.table({
             "block": asked["block"], "part": asked["part"], "n": asked["n"],
@@ -133,7 +140,7 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> DataFrame:
         batches = unpack(rows)
         _, place, row = grams_of(batches, parts)
         answers = answers.sort_by("part")
-        found = (unlisted(r.as_py(), n.as_py(), np.float64) for r, n in zip(answers["ratios"], answers["n"]))
+        found = (unlisted(r.as_py(), n.as_py(), np.float32) for r, n in zip(answers["ratios"], answers["n"]))
         ratio = np.concatenate([np.empty(0), *found])
         ids = pa.chunked_array([b.column(0) for b in batches], pa.int64())
         first = np.arange(len(ids)) == 0
