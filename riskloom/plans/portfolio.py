@@ -23,6 +23,9 @@ GOLD_TABLE = "gold_account_features"
 GOLD_SQL_TABLE = "gold_account_features_sql"
 SCORES_TABLE = "risk_model_scores"
 
+PORTFOLIO_TABLE = "accounts"
+QUARANTINE_TABLE = "accounts_without_id"
+
 # Schema of the layer tables that every session of the catalog can query.
 CATALOG_SCHEMA = "lending"
 
@@ -93,6 +96,23 @@ def portfolio_refresh(spark: SparkSession, folder: str, schema: str = CATALOG_SC
     return save_catalog_table(layers.gold(silver), schema, GOLD_TABLE)
 
 
+def portfolio_merge(spark: SparkSession, folder: str, schema: str = CATALOG_SCHEMA) -> DataFrame:
+    """Bring a new account export into the portfolio table while others read it.
+
+    The folder's accounts are loaded as the catalog table, which the merge then
+    reads and replaces.  Rows of the export whose id cannot be read go to a
+    quarantine table.  Returns the merged portfolio.
+    """
+    save_catalog_table(accounts(spark, folder), schema, PORTFOLIO_TABLE)
+    return merge_export(spark, ingest.bronze_ingest(raw_export(spark, folder)), schema)
+
+
+def merge_export(spark: SparkSession, received: DataFrame, schema: str = CATALOG_SCHEMA) -> DataFrame:
+    """Merge parsed account rows into the portfolio table, and return its new version."""
+    save_catalog_table(received.filter("id is null"), schema, QUARANTINE_TABLE)
+    return save_catalog_table(ingest.merge_accounts(spark.table(f"{schema}.{PORTFOLIO_TABLE}"), received), schema, PORTFOLIO_TABLE)
+
+
 # Scorecard reports -------------------------------------------------------
 
 

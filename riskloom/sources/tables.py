@@ -9,6 +9,7 @@ SQL warehouse directory.  On a cluster either must name shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def save_catalog_table(df: DataFrame, schema: str, name: str) -> DataFrame:
-    """Save ``df`` as ``schema.name`` in the session's catalog, replacing the previous table, and return it read back.
-
-    The schema is created if it is missing.  Files lie under the storage root, so
-    with a catalog that outlives the session, later ones find the table by name.
+    """Save ``df`` as the new version of ``schema.name`` in the session's catalog, and return this version.
+
+    Each version has a folder of its own below the storage root.  Only once it is
+    whole does the catalog entry point to it, in one change.  So ``df`` may read the
+    table that it replaces, a failed write leaves the old version in place, and
+    readers see all of one version: a query that has begun goes on with the old
+    files.  Old versions are kept; delete them when no query needs them any more.
+    If columns or types differ, the entry itself is replaced, and for a moment there is none.
     """
     spark = df.sparkSession
+    path = table_path(spark, f"{schema}/{name}/{uuid.uuid4().hex}")
+    df.write.parquet(path)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    table = f"`{schema}`.`{name}`"
-    df.write.format("parquet").mode("overwrite").option("path", table_path(spark, f"{schema}/{name}")).saveAsTable(table)
-    return spark.table(table)
+    table, version = f"`{schema}`.`{name}`", spark.read.parquet(path)
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes == version.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return version
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

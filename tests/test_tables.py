@@ -6,6 +6,13 @@ import os
 import subprocess
 import sys
 
+import pytest
+from pyspark.sql import functions as F
+
+from riskloom.operators.ingest import merge_accounts
+from riskloom.plans import portfolio
+from riskloom.sources.tables import save_catalog_table
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 PLAIN_SESSION = """
@@ -23,3 +30,32 @@ def test_checkpoints_without_a_setting(tmp_path):
     env = os.environ | {"PYTHONPATH": ROOT, "SPARK_CONF_DIR": str(tmp_path)}
     subprocess.run([sys.executable, "-c", PLAIN_SESSION, str(tmp_path)], env=env, check=True, timeout=120)
     assert any((tmp_path / "checkpoints").iterdir())
+
+
+def test_a_table_is_replaced_by_a_job_that_reads_it(spark):
+    """Readers that began before the change see the old version whole; a failed write leaves it in place."""
+    save_catalog_table(spark.range(100).toDF("n"), "replaced", "numbers")
+    reader = spark.table("replaced.numbers")
+    new = save_catalog_table(reader.filter("n < 40"), "replaced", "numbers")
+    assert (reader.count(), new.count(), spark.table("replaced.numbers").count()) == (100, 40, 40)
+    with pytest.raises(Exception, match="made up"):
+        failing = spark.table("replaced.numbers").select(F.when(F.col("n") < 30, F.col("n")).otherwise(F.raise_error(F.lit("made up"))).alias("n"))
+        save_catalog_table(failing, "replaced", "numbers")
+    assert spark.newSession().table("replaced.numbers").count() == 40
+    assert save_catalog_table(spark.range(3).selectExpr("id as n", "'x' as name"), "replaced", "numbers").count() == 3
+    assert spark.table("replaced.numbers").columns == ["n", "name"]
+
+
+def test_merged_accounts(spark, sf001):
+    old, new = (spark.createDataFrame(rows, "id long, age int") for rows in (
+        [(1, 30), (1, 30), (2, 40), (3, None)], [(2, None), (2, None), (4, 50), (4, 51), (None, 20)]))
+    merged = merge_accounts(old, new)
+    want = [(1, 30), (1, 30), (2, None), (3, None), (4, 50), (4, 51)]
+    assert sorted(map(tuple, merged.collect()), key=str) == want
+    assert sorted(map(tuple, merge_accounts(merged, new).collect()), key=str) == want
+
+    whole = portfolio.portfolio_merge(spark, sf001)
+    assert whole.dtypes == portfolio.accounts(spark, sf001).dtypes
+    again = portfolio.merge_export(spark, portfolio.ingest.bronze_ingest(portfolio.raw_export(spark, sf001)))
+    assert again.exceptAll(whole).count() == whole.exceptAll(again).count() == 0
+    assert spark.table("lending.accounts_without_id").filter("id is not null").count() == 0
