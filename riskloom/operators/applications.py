@@ -27,9 +27,8 @@ def rules() -> list[tuple[str, Column]]:
 
 def distinct_applications(apps: DataFrame) -> DataFrame:
     """One row per application_id (redeliveries are copies)."""
-    cols = [c for c in apps.columns if c != "application_id"]
-    agg = apps.groupBy("application_id").agg(F.any_value(F.struct(*cols)).alias("_row"))
-    return agg.select("application_id", *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*apps.columns)
+    cells = [F.any_value(c).alias(c) for c in apps.columns if c != "application_id"]
+    return apps.groupBy("application_id").agg(*cells).select(*apps.columns)
 
 
 def with_errors(apps: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from riskloom.operators import metrics, reports, sampling, scorecard
+from pyspark.sql import functions as F
+
+from riskloom.operators import metrics, monitoring, reports, sampling, scorecard
 
 GOLD = ("id long, credit_limit double, age int, gender string, education string, marital_status string, credit_utilization double, "
         "months_delayed int, max_delay_months int, total_risk_score int, default_payment int, pay_status_1 int, age_group string, credit_bucket string")
@@ -91,3 +93,20 @@ def test_class_weights(spark):
     labels = spark.createDataFrame([(y,) for y in (0, 0, 0, 1, None)], "default_payment int")
     assert tuple(sampling.class_weights(labels).first()) == (3, 1, 3.0)
     assert tuple(sampling.class_weights(labels.filter("default_payment = 0")).first()) == (3, 0, None)
+
+
+def test_fairness_and_disparate_impact(spark):
+    # half of 200 men and 30 % of 200 women score above the cut; a group of 10 is too small to count
+    rows = [("m", "men", i % 2, 0.9 if i < 100 else 0.1) for i in range(200)] + [("m", "women", 0, 0.9 if i < 60 else 0.1) for i in range(200)]
+    rows += [("m", "few", 1, 0.9)] * 10 + [("n", "men", 1, 0.9)] * 200
+    fair = monitoring.fairness(spark.createDataFrame(rows, "model_version string, group string, actual int, probability double"))
+    assert [tuple(r) for r in fair.collect()] == [
+        ("m", "men", 200, 0.5, 0.5, 0.5, 0.5), ("m", "women", 200, 0.0, 0.3, 0.34, None), ("n", "men", 200, 1.0, 1.0, 0.9, None)]
+    assert [tuple(r) for r in monitoring.disparate_impact(fair).collect()] == [("m", 2, 0.6, "WARNING")]
+
+
+def test_segment_limits(spark):
+    accounts = spark.createDataFrame([(0, 0.0), (30, 50_000.0), (31, 50_001.0), (40, 150_000.0), (51, 300_001.0), (None, None)], "age int, limit double")
+    rows = accounts.select(monitoring.age_segment(F.col("age")), monitoring.credit_segment(F.col("limit"))).collect()
+    assert [tuple(r) for r in rows] == [(None, None), ("Young (<30)", "Low"), ("Adult (30-40)", "Medium"), ("Adult (30-40)", "Medium"),
+                                        ("Senior (50+)", "Very High"), (None, None)]
