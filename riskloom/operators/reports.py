@@ -8,6 +8,7 @@ are profiled by a single aggregate instead of one job per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from riskloom.functions import features as fx
 from riskloom.functions.ladders import band, default_rate_pct, rate_pct
 from riskloom.operators.stats import exact_quantiles
 from riskloom.schema import BILL_AMT, LABEL, PAY_STATUS
+from riskloom.sources.tables import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -301,3 +303,46 @@ def delinquency_migration(df: DataFrame) -> DataFrame:
     counts = moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("moves"), F.sum("_balance").alias("balance"))
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
     return counts.select("from_status", "to_status", "moves", share.alias("share"), "balance").orderBy("from_status", "to_status")
+
+
+def delinquency_forecast(df: DataFrame, months: int = 12) -> DataFrame:
+    """Accounts per repayment status for the coming months, if they keep moving as :func:`delinquency_migration` found.
+
+    Fractions of accounts are kept.  A status that no move starts from keeps its accounts.
+    """
+    moves = delinquency_migration(df).select("from_status", "to_status", "share")
+    counts = df.groupBy(F.col(PAY_STATUS[0]).alias("status")).agg(F.count(F.lit(1)).cast("double").alias("accounts"))
+    moves = cut_lineage(moves)
+    seen = moves.select(F.explode(F.array("from_status", "to_status")).alias("status"), F.lit(0.0).alias("accounts"))
+    now = cut_lineage(counts.filter("status is not null").union(seen).groupBy("status").agg(F.sum("accounts").alias("accounts")))
+    statuses = now.select("status")
+    resting = statuses.join(moves, F.col("status") == F.col("from_status"), "left_anti")
+    moves = cut_lineage(moves.union(resting.select("status", "status", F.lit(1.0))))
+    ahead = [now]
+    for _ in range(months):
+        moved = ahead[-1].join(moves, F.col("status") == F.col("from_status"))
+        arrived = moved.select(F.col("to_status").alias("status"), (F.col("accounts") * F.col("share")).alias("accounts"))
+        every = arrived.union(statuses.withColumn("accounts", F.lit(0.0)))
+        # each month is stored, so that the next one does not work out all months before it again
+        ahead.append(cut_lineage(every.groupBy("status").agg(F.sum("accounts").alias("accounts"))))
+    rows = reduce(DataFrame.union, [m.select(F.lit(i).alias("month_ahead"), "status", "accounts") for i, m in enumerate(ahead)])
+    share = F.try_divide("accounts", F.sum("accounts").over(Window.partitionBy("month_ahead")))
+    return rows.withColumn("share_of_portfolio", share).orderBy("month_ahead", "status")
+
+
+def account_conflicts(df: DataFrame) -> DataFrame:
+    """Accounts whose rows contradict each other, and the columns in which they do.
+
+    A missing value differs from every other one; NaN counts as missing.  ``rows`` counts
+    exact repeats, ``versions`` does not.
+    """
+    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    clean = df.select(*[fx.nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])
+    versions = clean.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    others = [c for c in df.columns if c != "id"]
+    differs = [F.when((F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1), c) for c in others]
+    return versions.groupBy("id").agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.array_compact(F.array(*differs)).alias("conflicting_columns"),
+    ).filter("versions > 1")

@@ -129,10 +129,13 @@ def counted_near_quantiles(long_df: DataFrame, keys: Sequence[str], value: str,
 
 
 def exact_quantiles(
-    long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]
+    long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], interpolate: bool = True
 ) -> DataFrame:
     """Quantiles per group by linear interpolation at ``p x (n - 1)`` (NumPy's default).
 
+    Without ``interpolate``, the value at or before that place, so every quantile
+    occurs in the data; ``probs`` then have two decimals at most.
+
     ``long_df`` holds one value per row; NULLs are skipped, and NaN must be NULL.
     ``probs`` ascend.  Returns ``keys`` plus one column ``q{i}`` per probability.  Only
     values that a sketch places near a quantile are counted one by one
@@ -155,6 +158,8 @@ def exact_quantiles(
     found = F.when(~F.col("_between"), F.col("_v")).otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")))
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
+        if not interpolate:
+            pos = F.floor(F.round(pos, 3))  # the product may fall just short of a whole number
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
             F.max(F.when((F.col("_first") <= lo) & (lo <= F.col("_last")), found)).alias(f"_lo{i}"),

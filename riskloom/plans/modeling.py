@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators import explain, layers, models, sampling
+from riskloom.operators import explain, layers, models, monitoring, sampling
 from riskloom.operators.boosting import Fit, held_out_scores
 from riskloom.operators.stats import roc_auc, sequence_number
 from riskloom.plans.portfolio import accounts
@@ -81,6 +81,11 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.class_weights(labelled)
 
 
+def weight_of_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each model feature separates defaulting from paying accounts, for choosing and justifying features."""
+    return monitoring.weight_of_evidence(labelled_features(spark, folder), MODEL_FEATURES, LABEL)
+
+
 # Training --------------------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.features import gender, nan_to_null
 from riskloom.operators import applications as apps_ops
-from riskloom.operators import layers, metrics, monitoring, stats
+from riskloom.operators import calibration, layers, metrics, monitoring, stats
 from riskloom.operators.scoring import RISK_LABEL_EDGES
 from riskloom.plans.portfolio import accounts, gold_of
 from riskloom.schema import MODEL_FEATURES
@@ -21,6 +21,7 @@ from riskloom.sources.tables import cut_lineage, read_parquet, run_timestamp, wr
 PERFORMANCE_LOG = "model_performance_log"
 DRIFT_LOG = "feature_drift_log"
 MONTHLY_DRIFT_LOG = "monthly_drift_log"
+CALIBRATION_TABLE = "score_calibration"
 QUARANTINE_TABLE = "rejected_applications"
 
 
@@ -116,6 +117,18 @@ def challenger_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.compare_versions(evaluated_scores(spark, folder), RISK_LABEL_EDGES)
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deployed model's probabilities corrected to observed default rates, written for jobs that apply them."""
+    latest = metrics.latest_scores(account_scores(spark, folder))
+    return write_table(calibration.calibrate(latest), CALIBRATION_TABLE)
+
+
+def balance_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The balance that is expected to default next month, per risk label, for loss provisions."""
+    return calibration.balance_at_risk(
+        accounts(spark, folder), account_scores(spark, folder), score_calibration(spark, folder))
+
+
 # Feature drift between the portfolio and incoming applications ------------------
 
 

@@ -25,6 +25,7 @@ SCORES_TABLE = "risk_model_scores"
 
 PORTFOLIO_TABLE = "accounts"
 QUARANTINE_TABLE = "accounts_without_id"
+REJECTED_CELLS_TABLE = "rejected_upload_cells"
 
 # Schema of the layer tables that every session of the catalog can query.
 CATALOG_SCHEMA = "lending"
@@ -220,3 +221,18 @@ def factor_utilization(spark: SparkSession, folder: str) -> DataFrame:
 def delinquency_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Roll rates: how often accounts move from one repayment status to another within a month."""
     return reports.delinquency_migration(accounts(spark, folder))
+
+
+def delinquency_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts per repayment status over the next twelve months, at the portfolio's present roll rates."""
+    return reports.delinquency_forecast(accounts(spark, folder))
+
+
+def account_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that the portfolio holds more than once with contradicting data."""
+    return reports.account_conflicts(accounts(spark, folder))
+
+
+def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of the raw export that could not be read, written as a quarantine table for the sender."""
+    return write_table(ingest.lost_cells(raw_export(spark, folder)), REJECTED_CELLS_TABLE)
