@@ -162,8 +162,8 @@ def approx_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 def drift_onset(spark: SparkSession, folder: str, mode: str = "overwrite") -> DataFrame:
     """Since when each feature of incoming applications has drifted; the monthly figures go to a log."""
     valid, _ = apps_ops.split_valid(applications(spark, folder).filter("timestamp is not null"))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / 86400).cast("int"))  # UTC
-    incoming = layers.feature_frame(valid.withColumn("month", F.trunc(day, "month")), keep=["month"])
+    month = F.trunc(apps_ops.utc_day(F.col("timestamp")), "month")
+    incoming = layers.feature_frame(valid.withColumn("month", month), keep=["month"])
     monthly = monitoring.monthly_drift(portfolio_features(spark, folder), incoming, MODEL_FEATURES)
     log = write_log(monthly.withColumn("logged_at", run_timestamp()), MONTHLY_DRIFT_LOG, mode=mode)
     return monitoring.drift_onset(log, MODEL_FEATURES)
