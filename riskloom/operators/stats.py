@@ -7,8 +7,8 @@ values, computed on a range-partitioned sort so that no group is one task.
 
 For AUC the running sums are split into order-preserving score buckets: each
 bucket is ranked by its own window task and the bucket offsets come from a
-second, tiny window over per-bucket totals.  A single model therefore spreads
-over up to ``buckets`` tasks instead of one.
+second, tiny window over per-bucket totals.  There are 256 buckets between a score
+and its half, so a single model spreads over many tasks, however low its scores are.
 """
 
 from __future__ import annotations
@@ -174,12 +174,6 @@ def exact_quantiles(
     return picked.select(*out)
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    """Order-preserving bucket of a score; probabilities spread evenly over ``buckets``."""
-    b = F.floor(score * buckets)
-    return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
 def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Positives and negatives per (group, distinct score): the one aggregate all score metrics need.
 
@@ -196,10 +190,10 @@ def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
     )
 
 
-def auc_from_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
+def auc_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact AUC per group from :func:`score_counts` output."""
     by = list(by)
-    per_score = counts.withColumn("_b", _bucket(F.col("_s"), buckets))
+    per_score = counts.withColumn("_b", order_bucket(F.col("_s")))
     in_bucket = Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_score.withColumn("_neg_below_in_b", F.coalesce(F.sum("_neg").over(in_bucket), F.lit(0)))
     bucket_totals = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
@@ -222,15 +216,13 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int = 10
     return agg.select(*by, "rows", "positives", "negatives", auc.alias("auc"))
 
 
-def roc_auc(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = 1024
-) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ordered right, ties half.
 
     Rows with a NULL label or score are skipped.  Returns ``by`` plus ``rows``,
     ``positives``, ``negatives`` and ``auc`` (NULL for a one-class group).
     """
-    return auc_from_counts(score_counts(df, label, score, by), by, buckets)
+    return auc_from_counts(score_counts(df, label, score, by), by)
 
 
 def counts_summary(counts: DataFrame, by: Sequence[str] = (), cut: float = 0.5) -> DataFrame:

@@ -17,15 +17,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators import explain, layers, models, monitoring, sampling
+from riskloom.operators import explain, ingest, layers, models, monitoring, sampling
 from riskloom.operators.boosting import Fit, held_out_scores
 from riskloom.operators.stats import roc_auc, sequence_number
-from riskloom.plans.portfolio import accounts
+from riskloom.plans.portfolio import accounts, raw_export
 from riskloom.schema import LABEL, MODEL_FEATURES
-from riskloom.sources.tables import storage_root, write_table
+from riskloom.sources.tables import run_timestamp, storage_root, write_log, write_table
 
 PREDICTIONS_TABLE = "model_predictions"
 WEIGHTED_PREDICTIONS_TABLE = "weighted_model_predictions"
+RETRAINING_LOG = "model_retraining_log"
 TEST_SHARE = 0.2
 SEED = 42
 
@@ -191,6 +192,55 @@ def model_export(spark: SparkSession, folder: str, refit: bool = True) -> DataFr
     return models.load_metadata(spark, path)
 
 
+def _test_aucs(scored: DataFrame) -> DataFrame:
+    """AUC of each ``model`` on the portfolio's and on the new test rows, and on both together."""
+    parts = roc_auc(scored, LABEL, "probability", ["model", "source"]).groupBy("model").pivot("source", ["portfolio", "new"])
+    both = roc_auc(scored, LABEL, "probability", ["model"]).select("model", "auc")
+    return parts.agg(F.first("auc")).join(both, "model").select(
+        "model", F.col("portfolio").alias("auc_portfolio"), F.col("new").alias("auc_new"), "auc")
+
+
+def choose_model(aucs: DataFrame) -> DataFrame:
+    """Mark the candidate as chosen if its AUC is higher than the current model's, else the current one."""
+    auc = {m: F.max(F.when(F.col("model") == m, F.col("auc"))).over(Window.partitionBy()) for m in ("current", "candidate")}  # two rows
+    better = F.coalesce(auc["candidate"] > auc["current"], F.lit(False))
+    return aucs.withColumn("is_chosen", (F.col("model") == "candidate") == better)
+
+
+def model_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a model that also learned from newly received accounts should replace the saved one.
+
+    Both are judged on rows that neither has seen: the saved model's test rows and a
+    fifth of the new accounts.  The candidate is saved beside the serving model, which
+    stays in place, and each decision is added to a log.
+    """
+    received = ingest.bronze_ingest(raw_export(spark, folder)).filter(F.col(LABEL).isin(0, 1))
+    divided = sampling.stratified_split(received, LABEL, TEST_SHARE, SEED)
+    cells = [LABEL, *MODEL_FEATURES]
+    new = models.stage(to_features(divided, [LABEL, "split"]))
+    known = split_features(spark, folder).filter("split = 'train'").select(cells)
+    train = known.unionByName(new.filter("split = 'train'").select(cells))
+    path, candidate = models.fit_all([
+        lambda: weighted_model_path(spark, folder),  # fits a model only if none is saved
+        lambda: models.fit_pipeline(models.weighted_boosting(), sampling.with_weight(train, sampling.class_weights(train))),
+    ])
+
+    test = scored_test_rows(spark, path).select(F.lit("portfolio").alias("source"), *cells).unionByName(
+        new.filter("split = 'test'").select(F.lit("new").alias("source"), *cells))
+    scored = [
+        models.probability_of_default(model, test).select(F.lit(name).alias("model"), "source", LABEL, "probability")
+        for name, model in (("current", models.load_model(path)), ("candidate", candidate))
+    ]
+    aucs = choose_model(_test_aucs(models.stage(scored[0].unionByName(scored[1]))))
+    sizes = {"current": models.load_metadata(spark, path).first()["training_samples"], "candidate": train.count()}
+    models.save_model(candidate, model_dir(spark, folder, "retrained_boosting"), {
+        "model_type": "spark_ml_gbt_classifier", "training_samples": sizes["candidate"], "n_features": len(MODEL_FEATURES),
+        "feature_names": list(MODEL_FEATURES)})
+    rows = F.when(F.col("model") == "current", sizes["current"]).otherwise(sizes["candidate"]).cast("bigint")
+    decision = aucs.select("model", rows.alias("training_rows"), "auc_portfolio", "auc_new", "auc", "is_chosen")
+    return write_log(decision.withColumn("decided_at", run_timestamp()), RETRAINING_LOG, mode="append").drop("decided_at")
+
+
 def cross_validated_auc(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five stratified folds over all labelled rows; fit the weighted model on four, score the fifth."""
     data = models.stage(sampling.stratified_folds(labelled_features(spark, folder), k, LABEL, SEED))

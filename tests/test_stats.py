@@ -32,7 +32,7 @@ def test_auc_matches_pair_counting_with_ties_and_groups(spark):
             rows.append((g, y, s))
     rows += [("a", None, 0.5), ("a", 1, None)]
     df = spark.createDataFrame(rows, "g string, y int, s double").repartition(5)
-    got = {r["g"]: r["auc"] for r in roc_auc(df, "y", "s", ["g"], buckets=16).collect()}
+    got = {r["g"]: r["auc"] for r in roc_auc(df, "y", "s", ["g"]).collect()}
     for g in ("a", "b", "one_class"):
         sub = [(y, s) for gg, y, s in rows if gg == g and y is not None and s is not None]
         want = brute_auc([y for y, _ in sub], [s for _, s in sub])
@@ -200,3 +200,21 @@ def test_times_within_a_week_are_numbered_in_many_slices(spark):
     rows = sequence_number(df, ["at", "id"], name="rn").orderBy("rn").collect()
     assert [r["rn"] for r in rows] == list(range(1, 2002)) and rows[0]["at"] is None
     assert [(r["at"], r["id"]) for r in rows[1:]] == sorted((r["at"], r["id"]) for r in rows[1:])
+
+
+def test_stability_of_scores_given_at_one_moment(spark):
+    # made-up scores, all of one time: the order of ids decides which half they belong to
+    scores = spark.range(2001).selectExpr("id", "'m' as model_version", "timestamp '2026-01-01' as scored_at", "id / 4000 as probability")
+    row = monitoring.prediction_stability(scores.repartition(5)).first()
+    assert (row["baseline_rows"], row["current_rows"]) == (1000, 1001)
+    assert (row["baseline_mean"], row["current_mean"]) == (pytest.approx(0.1249, abs=1e-4), pytest.approx(0.375, abs=1e-4))
+    assert row["status"] == "ALERT"
+
+
+def test_low_scores_are_ranked_in_many_buckets(spark):
+    scores = spark.range(3000).selectExpr("cast(id % 3 = 0 as int) as y", "(1 + id * 7 % 1000) * 1e-6 as s")
+    assert scores.select(stats.order_bucket(F.col("s"))).distinct().count() > 700
+    rows = [(r["s"], r["y"]) for r in scores.collect()]
+    ones, zeros = [s for s, y in rows if y], [s for s, y in rows if not y]
+    pairs = sum((a > b) + (a == b) / 2 for a in ones for b in zeros)
+    assert stats.roc_auc(scores, "y", "s").first()["auc"] == pytest.approx(pairs / len(ones) / len(zeros), abs=1e-12)
