@@ -24,7 +24,7 @@ def _hashed(df: DataFrame, seed: int) -> DataFrame:
 def stratified_split(
     df: DataFrame, label: str = LABEL, test: float = 0.2, seed: int = 42
 ) -> DataFrame:
-    """Add ``row_number`` (1..n) and ``split`` ('train' or 'test').
+    """Add ``row_number`` (1..n, class by class) and ``split`` ('train' or 'test').
 
     The test side holds ``ceil(test x n)`` rows; every class but the first
     (smallest label) puts ``ceil(test x c)`` of its ``c`` rows in test and the
@@ -32,20 +32,21 @@ def stratified_split(
     """
     cols = list(df.columns)
     hashed = _hashed(df, seed)
-    numbered = sequence_number(hashed, ["_h", *cols], name="row_number", uniform_hash=True)
-    ranked = sequence_number(numbered, ["_h", "row_number"], by=[label], name="_rank", uniform_hash=True)
+    ranked = sequence_number(hashed, ["_h", *cols], by=[label], name="_rank", uniform_hash=True)
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     total = F.sum("_c").over(Window.partitionBy())
     first = F.row_number().over(Window.orderBy(label)) == 1
     own = F.ceil(F.col("_c") * test)
     others = F.sum(own).over(Window.partitionBy()) - own
+    before = F.sum("_c").over(Window.orderBy(label)) - F.col("_c")
     quota = sizes.select(
-        label, F.when(first, F.ceil(total * test) - others).otherwise(own).alias("_quota")
+        label, F.when(first, F.ceil(total * test) - others).otherwise(own).alias("_quota"), before.alias("_before")
     )
     # One row per class: a table whose size is the number of classes.
     out = ranked.join(F.broadcast(quota), label, "inner")
     split = F.when(F.col("_rank") <= F.col("_quota"), "test").otherwise("train")
-    return out.withColumn("split", split).drop("_h", "_rank", "_quota")
+    number = (F.col("_before") + F.col("_rank")).alias("row_number")
+    return out.select(*cols, number, split.alias("split"))
 
 
 def stratified_folds(df: DataFrame, k: int = 5, label: str = LABEL, seed: int = 42) -> DataFrame:
