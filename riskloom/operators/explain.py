@@ -18,7 +18,7 @@ tree outputs, so attributions, base value and log-odds are all scaled by 2.
 
 The trees are a table of at most ``trees x 2^(depth+1)`` nodes, a size fixed
 by the hyperparameters, so they are read to the driver and shipped to tasks;
-the rows themselves stay on executors in Arrow batches (``mapInPandas``).
+the rows themselves stay on executors in Arrow batches (``mapInArrow``).
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from collections.abc import Iterator, Sequence
 from math import factorial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -156,22 +156,26 @@ class TreeExplainer:
     def attributions(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(phi of shape n x features, log-odds of shape n) for feature rows ``x``."""
         n = x.shape[0]
-        phi = np.zeros((n, self.n_features))
+        columns = np.ascontiguousarray(x.T)
+        phi = np.zeros((self.n_features, n))
         margin = np.zeros(n)
         for weight, leaves in self.trees:
+            sides: dict[tuple[int, float], np.ndarray] = {}  # leaves of a tree share their splits
             for leaf in leaves:
                 d = len(leaf["features"])
-                reach = np.ones(n, dtype=bool)
-                if d:
-                    follow = np.ones((n, d), dtype=bool)
-                    for pos, f, thr, go_left in leaf["splits"]:
-                        side = x[:, f] <= thr if go_left else x[:, f] > thr
-                        follow[:, pos] &= side
-                    pattern = follow.astype(np.int64) @ (1 << np.arange(d))
-                    phi[:, leaf["features"]] += (self.scale * weight * leaf["value"]) * leaf["table"][pattern]
-                    reach = follow.all(axis=1)
-                margin += weight * leaf["value"] * reach
-        return phi, self.scale * margin
+                follow: list = [True] * d
+                for pos, f, thr, go_left in leaf["splits"]:
+                    if (f, thr) not in sides:
+                        sides[f, thr] = columns[f] <= thr
+                    follow[pos] = follow[pos] & (sides[f, thr] if go_left else ~sides[f, thr])
+                pattern = np.zeros(n, np.int64)
+                for pos, side in enumerate(follow):
+                    pattern += side.astype(np.int64) << pos
+                table = (self.scale * weight * leaf["value"]) * leaf["table"].T
+                for f, values in zip(leaf["features"], table):
+                    phi[f] += values[pattern]
+                margin += (weight * leaf["value"]) * (pattern == (1 << d) - 1)
+        return phi.T, self.scale * margin
 
 
 _EXPLAINERS: dict[str, TreeExplainer] = {}  # per-task cache of built explainers
@@ -189,7 +193,7 @@ def shap_values(
     ``rows`` needs ``row_number``, ``id`` and a ``features`` array in model
     order.  Each task builds the explainer once from the shipped tree tables.
     """
-    # Ship this module's code with the task (it needs only NumPy and pandas on
+    # Ship this module's code with the task (it needs only NumPy and Arrow on
     # the workers), so explanation runs where the package is not installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     tables = tree_tables(spark, model_path, model)
@@ -197,22 +201,23 @@ def shap_values(
     names = list(features)
     key = f"{model_path}:{model.stages[-1].uid}"
 
-    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         explainer = _EXPLAINERS.get(key)
         if explainer is None:
             explainer = TreeExplainer(shipped.value)
             _EXPLAINERS[key] = explainer
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            n, m = batch.num_rows, len(names)
+            if not n:
                 continue
-            x = np.vstack(pdf["features"].to_numpy()).astype(float)
+            x = batch["features"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, m)
             phi, log_odds = explainer.attributions(x)
-            n, m = x.shape
-            yield pd.DataFrame(
+            row = pa.array(np.repeat(np.arange(n), m))
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "row_number": np.repeat(pdf["row_number"].to_numpy(), m),
-                    "id": np.repeat(pdf["id"].to_numpy(), m),
-                    "feature": np.tile(np.array(names, dtype=object), n),
+                    "row_number": batch["row_number"].take(row),
+                    "id": batch["id"].take(row),
+                    "feature": pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(m), n))),
                     "feature_value": x.reshape(-1),
                     "attribution": phi[:, :m].reshape(-1),
                     "base_value": np.full(n * m, explainer.base_value),
@@ -220,7 +225,7 @@ def shap_values(
                 }
             )
 
-    return rows.select("row_number", "id", "features").mapInPandas(explain, ATTRIBUTION_SCHEMA)
+    return rows.select("row_number", "id", "features").mapInArrow(explain, ATTRIBUTION_SCHEMA)
 
 
 def shap_importance(attr: DataFrame, k: int = 15) -> DataFrame:
