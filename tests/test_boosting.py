@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import boosting
 from riskloom.operators.boosting import Fit, best_splits, held_out_scores
@@ -73,6 +74,12 @@ def test_same_trees_in_one_task_and_spread(data, monkeypatch):
     assert [r[3] for r in one] == pytest.approx([r[3] for r in spread], abs=1e-9)
 
 
+def test_each_fit_has_a_task_of_its_own(data):
+    scores = held_out_scores(data[1], ["a", "b", "c"], "y", "fold", [Fit(1, 0.1, i % 3 + 1) for i in range(9)], [1])
+    places = scores.select("fit", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len({r["task"] for r in places}) == 9
+
+
 def test_learns_held_out_rows(data):
     scores = held_out_scores(data[1], ["a", "b", "c"], "y", "fold", [Fit(3, 0.1, f) for f in (1, 2, 3)], [30])
     assert all(r["auc"] > 0.7 for r in roc_auc(scores, "actual", "probability", ["fit"]).collect())
