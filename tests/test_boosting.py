@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,31 @@ def test_same_trees_in_one_task_and_spread(data, monkeypatch):
     assert [r[3] for r in one] == pytest.approx([r[3] for r in spread], abs=1e-9)
 
 
+def test_rows_stay_on_executors_and_lost_ones_are_placed_again(data, monkeypatch):
+    def scores():
+        found = held_out_scores(data[1], ["a", "b", "c"], "y", "fold", [Fit(2, 0.3, 1)], [3], task_rows=10)
+        return sorted(r["probability"] for r in found.collect())
+
+    whole, read = scores(), boosting.Shelf.read
+    # the state before is there unless the rows were just placed
+    monkeypatch.setattr(boosting.Shelf, "read", lambda shelf, level: None if level == 4 and os.path.exists(f"{shelf.folder}/3") else read(shelf, level))
+    assert scores() == pytest.approx(whole, abs=1e-12)
+
+
+def test_shelf_keeps_files_of_unchanged_arrays(tmp_path):
+    fit, bins = Fit(1, 0.1), boosting.Bins(np.zeros((2000, 1), np.uint8), [2])
+    rows = boosting.Rows(bins, np.ones(2000, np.int8), np.zeros(2000, np.int32), np.arange(2000, dtype=np.uint32), np.ones(2000), fit)
+    boosting.Shelf(str(tmp_path)).write({0: rows}, 0)
+    first = {p.name for p in tmp_path.glob("*.npy")}
+    for level in range(3):
+        found = (shelf := boosting.Shelf(str(tmp_path))).read(level)
+        found[0].take(boosting.Step(np.array([0]), np.array([0])))
+        shelf.write(found, level + 1)
+    left = {p.name for p in tmp_path.iterdir()}
+    assert len(first - left) == 1 and len(left - first) == 4  # the nodes and the list of files, of two states
+    assert boosting.Shelf(str(tmp_path)).read(0) is None
+
+
 def test_each_fit_has_a_task_of_its_own(data):
     scores = held_out_scores(data[1], ["a", "b", "c"], "y", "fold", [Fit(1, 0.1, i % 3 + 1) for i in range(9)], [1])
     places = scores.select("fit", F.spark_partition_id().alias("task")).distinct().collect()
