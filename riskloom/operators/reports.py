@@ -20,6 +20,7 @@ from riskloom.schema import BILL_AMT, LABEL, PAY_STATUS
 from riskloom.sources.tables import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
+TASK_ACCOUNTS = 100_000  # about as many rows are compared in one task
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -338,11 +339,14 @@ def account_conflicts(df: DataFrame) -> DataFrame:
     """
     floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
     clean = df.select(*[fx.nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])
-    versions = clean.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    # an account's rows meet in one task before any are grouped; more rows make more tasks, not larger ones
+    parts = clean.repartition(1 + df.count() // TASK_ACCOUNTS, "id")
+    versions = parts.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    several = versions.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("id"))).filter("_versions > 1")
     others = [c for c in df.columns if c != "id"]
     differs = [F.when((F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1), c) for c in others]
-    return versions.groupBy("id").agg(
+    return several.groupBy("id").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
         F.array_compact(F.array(*differs)).alias("conflicting_columns"),
-    ).filter("versions > 1")
+    )

@@ -90,6 +90,13 @@ def test_conflicts_name_the_columns_that_differ(spark):
     assert got == {2: (3, 2, ["sex"]), 4: (2, 2, ["credit_limit", "sex"])}
 
 
+def test_more_accounts_are_compared_in_more_tasks(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("id div 2 as id", "cast(id % 4 = 1 as int) as sex")
+    monkeypatch.setattr(reports, "TASK_ACCOUNTS", 100)
+    found = reports.account_conflicts(df)
+    assert found.count() == 250 and found.rdd.getNumPartitions() == 11
+
+
 def test_lost_cells_are_those_that_loading_empties(spark, sf01):
     good = ["7", "12,500", " 1 ", "NA", "", None, " 41 "] + ["0"] * 18
     header = ["ID"] + ["LIMIT_BAL"] * 24
