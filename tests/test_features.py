@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import layers
-from riskloom.schema import ACCOUNT_SCHEMA, MODEL_FEATURES
+from riskloom.plans import modeling, portfolio
+from riskloom.schema import ACCOUNT_SCHEMA, LABEL, MODEL_FEATURES
 
 def _account(limit, education, marriage, age, statuses, bills, payments):
     months = {f"{name}_{i}": v for name, values in (("pay_status", statuses), ("bill_amt", bills), ("pay_amt", payments))
@@ -81,3 +83,16 @@ def test_feature_path_has_no_python_or_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
     assert df.select(F.size("features")).first()[0] == 38
+
+
+def test_account_features_are_those_of_the_gold_row(spark, sf001):
+    accounts = portfolio.accounts(spark, sf001).withColumn("pay_amt_2", F.when(F.col("id") % 3 > 0, F.col("pay_amt_2")))
+    mine, gold = modeling.to_features(accounts, ["id"]), layers.gold_features(layers.gold(layers.silver(accounts)), ["id"])
+    assert mine.dtypes == gold.dtypes and mine.exceptAll(gold).isEmpty() and gold.exceptAll(mine).isEmpty()
+
+
+def test_java_compiles_the_code_generated_for_features(spark, sf001, capsys):
+    rows = portfolio.accounts(spark, sf001).withColumns({"row_number": F.lit(1), "split": F.lit("train")})
+    modeling.to_features(rows, ["row_number", "id", LABEL, "split"]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000  # longer methods stay interpreted
