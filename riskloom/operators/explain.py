@@ -10,7 +10,8 @@ where ``z_j`` is the product of cover fractions of the path's splits on ``j``
 and ``o_j`` is 1 when the row takes the path's side at all those splits.  The
 Shapley value of ``i`` in this product game depends on the row only through
 the 0/1 pattern ``o``, so per leaf a table ``C[pattern, i]`` (``2^d x d``) is
-computed once and every row just indexes it.  Summed over leaves and trees
+computed once.  Tables of neighbouring leaves are added up to one by the sides
+of their splits, and every row just indexes it.  Summed over all leaves and trees
 (with the tree weights) this is the exact path-dependent TreeSHAP.
 
 MLlib's probability is ``1 / (1 + exp(-2 F))`` with ``F`` the weighted sum of
@@ -37,6 +38,7 @@ from pyspark.sql import functions as F
 from riskloom.schema import MODEL_FEATURES
 
 MAX_NODES = 2_000_000
+GROUP_SPLITS = 8  # of leaves that share a table, so that the sides a row takes fit a byte
 
 ATTRIBUTION_SCHEMA = (
     "row_number bigint, id bigint, feature string, feature_value double, "
@@ -87,22 +89,15 @@ def _shapley_weights(d: int) -> np.ndarray:
 def _leaf_table(z: np.ndarray) -> np.ndarray:
     """C[pattern, k] of the product game for cover fractions ``z`` (length d)."""
     d = len(z)
-    masks = np.arange(1 << d)
-    bits = ((masks[:, None] >> np.arange(d)[None, :]) & 1).astype(float)
-    w = _shapley_weights(d)
-    table = np.zeros((1 << d, d))
-    for k in range(d):
-        poly = np.zeros((1 << d, d))
-        poly[:, 0] = 1.0
-        for j in range(d):
-            if j == k:
-                continue
-            on = bits[:, j][:, None]
-            shifted = np.zeros_like(poly)
-            shifted[:, 1:] = poly[:, :-1]
-            poly = on * (poly * z[j] + shifted) + (1 - on) * (poly * z[j])
-        table[:, k] = (bits[:, k] - z[k]) * (poly @ w)
-    return table
+    bits = ((np.arange(1 << d)[:, None] >> np.arange(d)) & 1).astype(float)
+    poly = np.zeros((d, 1 << d, d))  # for each k: by pattern, coefficients over the sizes of sets without k
+    poly[:, :, 0] = 1.0
+    for j in range(d):
+        grown = poly * z[j]
+        grown[:, :, 1:] += bits[:, j, None] * poly[:, :, :-1]
+        grown[j] = poly[j]
+        poly = grown
+    return (bits - z) * (poly @ _shapley_weights(d)).T
 
 
 def _leaves(tree: dict) -> list[dict]:
@@ -141,41 +136,68 @@ def _leaves(tree: dict) -> list[dict]:
     return out
 
 
+def _groups(leaves: list[dict], scale: float) -> list[tuple]:
+    """Neighbouring leaves with few splits between them, as one table for all.
+
+    Which splits send a row left decides what all leaves of a group give it.  So a
+    group has these splits, its features, and for each combination of sides the
+    attribution of each feature and the group's part of the output.
+    """
+    parts: list[tuple[dict, list[dict]]] = []
+    for leaf in leaves:
+        own = dict.fromkeys((f, thr) for _, f, thr, _ in leaf["splits"])
+        if not parts or len(parts[-1][0] | own) > GROUP_SPLITS:
+            parts.append(({}, []))
+        parts[-1][0].update(own)
+        parts[-1][1].append(leaf)
+    out = []
+    for splits, members in parts:
+        sides = dict(zip(splits, (np.arange(1 << len(splits)) >> np.arange(len(splits))[:, None]) & 1 == 1))
+        phi, output = {}, np.zeros(1 << len(splits))
+        for leaf in members:
+            follow = np.ones((len(leaf["features"]), len(output)), bool)
+            for pos, f, thr, go_left in leaf["splits"]:
+                follow[pos] &= sides[f, thr] == go_left
+            pattern = (1 << np.arange(len(follow))) @ follow if len(follow) else np.zeros(len(output), np.int64)
+            for f, values in zip(leaf["features"].tolist(), leaf["table"].T):
+                phi[f] = phi.get(f, 0) + scale * leaf["value"] * values[pattern]
+            output += scale * leaf["value"] * follow.all(axis=0)
+        out.append((list(splits), phi, output))
+    return out
+
+
 class TreeExplainer:
     """Shapley attributions of a boosted-trees ensemble in log-odds units."""
 
     def __init__(self, tables: dict, scale: float = 2.0):
-        self.scale = scale
         self.n_features = tables["n_features"]
-        self.trees = [(t["weight"], _leaves(t)) for t in tables["trees"]]
-        expected = 0.0
-        for weight, leaves in self.trees:
-            expected += weight * sum(leaf["value"] * float(np.prod(leaf["z"])) for leaf in leaves)
-        self.base_value = scale * expected
+        self.trees, self.base_value = [], 0.0
+        for tree in tables["trees"]:
+            leaves = _leaves(tree)
+            self.trees.append(_groups(leaves, scale * tree["weight"]))
+            self.base_value += scale * tree["weight"] * sum(leaf["value"] * float(np.prod(leaf["z"])) for leaf in leaves)
 
     def attributions(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(phi of shape n x features, log-odds of shape n) for feature rows ``x``."""
         n = x.shape[0]
         columns = np.ascontiguousarray(x.T)
         phi = np.zeros((self.n_features, n))
-        margin = np.zeros(n)
-        for weight, leaves in self.trees:
-            sides: dict[tuple[int, float], np.ndarray] = {}  # leaves of a tree share their splits
-            for leaf in leaves:
-                d = len(leaf["features"])
-                follow: list = [True] * d
-                for pos, f, thr, go_left in leaf["splits"]:
-                    if (f, thr) not in sides:
-                        sides[f, thr] = columns[f] <= thr
-                    follow[pos] = follow[pos] & (sides[f, thr] if go_left else ~sides[f, thr])
-                pattern = np.zeros(n, np.int64)
-                for pos, side in enumerate(follow):
-                    pattern += side.astype(np.int64) << pos
-                table = (self.scale * weight * leaf["value"]) * leaf["table"].T
-                for f, values in zip(leaf["features"], table):
-                    phi[f] += values[pattern]
-                margin += (weight * leaf["value"]) * (pattern == (1 << d) - 1)
-        return phi.T, self.scale * margin
+        log_odds, found = np.zeros(n), np.empty(n)
+        for groups in self.trees:
+            left: dict[tuple[int, float], np.ndarray] = {}  # groups of a tree share splits
+            for splits, tables, output in groups:
+                sides = np.zeros(n, np.min_scalar_type(len(output) - 1))
+                for f, thr in reversed(splits):
+                    if (f, thr) not in left:
+                        left[f, thr] = (columns[f] <= thr).view(np.uint8)
+                    sides += sides
+                    sides += left[f, thr]
+                place = sides.astype(np.intp)
+                # every place is within the table; "wrap" spares the check
+                for f, values in tables.items():
+                    phi[f] += values.take(place, out=found, mode="wrap")
+                log_odds += output.take(place, out=found, mode="wrap")
+        return phi.T, log_odds
 
 
 _EXPLAINERS: dict[str, TreeExplainer] = {}  # per-task cache of built explainers

@@ -74,6 +74,24 @@ def test_matches_brute_force_and_adds_up(spark, fitted):
         assert 1 / (1 + np.exp(-full)) == pytest.approx(probs[rid], abs=1e-9)
 
 
+def test_leaves_share_tables():
+    # a full tree of made-up splits, one feature for each, and one leaf below a path of ten splits
+    full = {"left": np.array([1, 3, 5, *[-1] * 4]), "right": np.array([2, 4, 6, *[-1] * 4]), "feature": np.array([0, 1, 2, *[-1] * 4]),
+            "threshold": np.zeros(7), "value": np.arange(7.0), "cover": np.array([8.0, 4, 4, 1, 3, 2, 2]), "weight": 1.0}
+    inner, leaf = np.arange(21) % 2 == 0, np.full(21, -1)
+    inner[20] = False
+    path = {"left": np.where(inner, np.arange(21) + 1, leaf), "right": np.where(inner, np.arange(21) + 2, leaf),
+            "feature": np.where(inner, np.arange(21) // 2 % 4, leaf), "threshold": np.arange(21) / 20, "value": np.arange(21.0) ** 2,
+            "cover": 21.0 - np.arange(21), "weight": 0.5}
+    tables = {"trees": [full, path], "n_features": 4}
+    explainer, rows = explain.TreeExplainer(tables), np.random.default_rng(3).uniform(-1, 2, (40, 4))
+    assert len(explainer.trees[0]) == 1 and len(explainer.trees[1]) < 11
+    phi, log_odds = explainer.attributions(rows)
+    for x, mine, output in zip(rows, phi, log_odds):
+        expected, _, full_output = _brute(tables, x)
+        assert mine == pytest.approx(expected, abs=1e-9) and output == pytest.approx(full_output, abs=1e-9)
+
+
 def test_top_factors_are_largest_positive(spark, fitted):
     model, path, _, rows_df = fitted
     attr = explain.shap_values(spark, path, model, rows_df.filter("id < 30"), FEATURES)
